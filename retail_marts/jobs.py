@@ -232,3 +232,80 @@ def quality_report(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> D
     ensure_checkpoint_dir(spark)
     m = marts_mod.build_marts(read_feeds(spark, folder), run_ts)
     return mart_quality_report(m.fact.checkpoint(), m.date_dim.checkpoint(), m.store_dim.checkpoint())
+
+
+# -- version history ----------------------------------------------------------
+
+def _latest_load(spark: SparkSession, folder: str):
+    """Greatest load time of the three feeds (one scalar from a distributed aggregate)."""
+    from pyspark.sql import functions as F
+
+    f = read_feeds(spark, folder)
+    t = (
+        f.department_week.select("insert_dts")
+        .union(f.store_week.select("insert_dts"))
+        .union(f.store_master.select("insert_dts"))
+        .agg(F.max("insert_dts"))
+        .first()[0]
+    )
+    return t
+
+
+def snapshot_first_load(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    from retail_marts.operators import scd
+
+    return scd.first_load(integrate.integrate_store_date(read_feeds(spark, folder), run_ts))
+
+
+def snapshot_apply(spark: SparkSession, folder: str, t=None, run_ts=None) -> DataFrame:
+    """History of loads before ``t`` (first load), merged with the integration as of ``t``."""
+    from retail_marts.operators import scd
+
+    t = t if t is not None else _latest_load(spark, folder)
+    run_ts = run_ts if run_ts is not None else t
+    feeds = read_feeds(spark, folder)
+    before = scd.first_load(integrate.integrate_store_date(feeds.before(t), run_ts))
+    now = integrate.integrate_store_date(feeds.up_to(t), run_ts)
+    return scd.apply(before, now)
+
+
+def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    from retail_marts.operators import history
+
+    return history.snapshot_history(read_feeds(spark, folder))
+
+
+def as_of_fact(spark: SparkSession, folder: str, t="2022-06-30 00:00:00") -> DataFrame:
+    from retail_marts.operators import history, scd
+
+    return marts_mod.build_fact_table(scd.as_of(history.snapshot_history(read_feeds(spark, folder)), t))
+
+
+def open_version_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from retail_marts.operators import history, quality
+
+    h = history.snapshot_history(read_feeds(spark, folder))
+    counts = quality.open_version_counts(h, ["unique_key"], "valid_to")
+    return counts.filter(F.col("open_versions") != 1).select(
+        "unique_key", F.col("open_versions").cast("bigint"), F.col("versions").cast("bigint")
+    )
+
+
+def overlapping_versions(spark: SparkSession, folder: str) -> DataFrame:
+    from retail_marts.operators import history, quality
+
+    h = history.snapshot_history(read_feeds(spark, folder))
+    return quality.overlapping(h, ["unique_key"], "valid_from", "valid_to").select(
+        "unique_key", "valid_from", "previous_valid_from", "previous_valid_to"
+    )
+
+
+def run_marts(spark: SparkSession, folder: str, warehouse: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Run all layers into ``warehouse`` (default: a new folder under the checkpoint folder)."""
+    from retail_marts.plans import pipeline
+    from retail_marts.session import scratch_dir
+
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    return pipeline.run_marts(spark, read_feeds(spark, folder), warehouse, run_ts)

@@ -103,14 +103,23 @@ def integrate_store_date(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     attributes; a week without departments keeps one row with NULL department.
     The winner per (store, department, date) has the greatest last-updated
     time, then the greatest fact update time (NULL newest), file and row.
+    """
+    return integrate_staged(
+        stage_fact(feeds.store_week), stage_department(feeds.department_week), stage_store(feeds.store_master),
+        run_ts,
+    )
+
+
+def integrate_staged(fact: DataFrame, department: DataFrame, store: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """:func:`integrate_store_date` over already staged tables.
 
     The join and the pick share one shuffle: the join is hash-partitioned by
     (store_id, fact_date) and the pick is windowed by (store_id, fact_date,
     department_id), which that partitioning already satisfies.
     """
     run = ts(run_ts)
-    fact = _fact_side(stage_fact(feeds.store_week))
-    dept = stage_department(feeds.department_week).select(
+    f = _fact_side(fact)
+    dept = department.select(
         "store_id",
         "department_id",
         F.col("date").alias("fact_date"),
@@ -118,8 +127,7 @@ def integrate_store_date(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
         F.col("insert_dts").alias("dept_insert_dts"),
         F.col("update_dts").alias("dept_update_dts"),
     )
-    store = _store_side(stage_store(feeds.store_master))
-    joined = fact.join(dept, ["store_id", "fact_date"], "left").join(store, "store_id", "left")
+    joined = f.join(dept, ["store_id", "fact_date"], "left").join(_store_side(store), "store_id", "left")
     cand = _finish(joined, run)
     w = Window.partitionBy("store_id", "fact_date", "department_id").orderBy(
         F.col("record_last_updated_ts").desc_nulls_last(),
