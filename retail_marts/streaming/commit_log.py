@@ -1,0 +1,38 @@
+"""A tiny append-only log of committed micro-batch outputs.
+
+Each micro-batch writes its output to a folder named by its batch id and only
+then appends its id to the log.  Readers take the greatest committed id.  A
+batch replayed after a failure rewrites its own folder from the same input
+and appends the same id again, which readers treat as one.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def log_path(root: str) -> str:
+    return os.path.join(root, "_commits")
+
+
+def version_path(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"v={batch_id:012d}")
+
+
+def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Greatest committed batch id (optionally below ``before``), or None."""
+    try:
+        log = spark.read.parquet(log_path(root))
+    except AnalysisException:
+        return None
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
+    return log.agg(F.max("batch_id")).first()[0]
+
+
+def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log_path(root))
