@@ -106,7 +106,8 @@ def write_marts(marts: Marts, folder: str) -> None:
 def read_marts(spark: SparkSession, folder: str) -> Marts:
     fact = spark.read.parquet(os.path.join(folder, "fact"))
     return Marts(
-        fact=fact.select(*FACT_COLUMNS, "is_current"),
+        # Partition values are read back as text; the filter on the cast still prunes folders.
+        fact=fact.select(*FACT_COLUMNS, F.col("is_current").cast("boolean").alias("is_current")),
         date_dim=spark.read.parquet(os.path.join(folder, "date_dim")),
         store_dim=spark.read.parquet(os.path.join(folder, "store_dim")),
     )

@@ -101,7 +101,8 @@ def run_marts(spark: SparkSession, feeds: Feeds, warehouse: str, run_ts=DEFAULT_
     date_dim = _write(marts_mod.build_date_dim(integrated, run_ts), p("gold", "date_dim"), spark)
     store_dim = _write(marts_mod.build_store_dim(integrated, run_ts), p("gold", "store_dim"), spark)
     fact_tbl = marts_mod.build_fact_table(history).withColumn("is_current", F.col("vrsn_end_date").isNull())
-    fact_tbl = _write(fact_tbl, p("gold", "fact"), spark, ["is_current"]).drop("is_current")
+    _write(fact_tbl, p("gold", "fact"), spark, ["is_current"])
+    fact_tbl = marts_mod.read_marts(spark, p("gold")).fact.drop("is_current")
 
     # Quality checks run before any report reads the marts.
     report = quality.mart_quality_report(fact_tbl, date_dim, store_dim)
