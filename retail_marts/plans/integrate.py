@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions import composite_key, date_key, greatest_or_null, ts
+from retail_marts.operators.joins import broadcast_checked
 from retail_marts.plans.staging import stage_department, stage_fact, stage_store
 from retail_marts.sources.tables import Feeds
 
@@ -127,7 +128,12 @@ def integrate_staged(fact: DataFrame, department: DataFrame, store: DataFrame, r
         F.col("insert_dts").alias("dept_insert_dts"),
         F.col("update_dts").alias("dept_update_dts"),
     )
-    joined = f.join(dept, ["store_id", "fact_date"], "left").join(_store_side(store), "store_id", "left")
+    # The department side is the large one: never broadcast it (a left join
+    # could only build on it); merge-join on (store, week) instead, which reuses
+    # the staging partitioning.  Stores are one row per store: broadcast after a size check.
+    joined = f.join(dept.hint("merge"), ["store_id", "fact_date"], "left").join(
+        broadcast_checked(_store_side(store)), "store_id", "left"
+    )
     cand = _finish(joined, run)
     w = Window.partitionBy("store_id", "fact_date", "department_id").orderBy(
         F.col("record_last_updated_ts").desc_nulls_last(),

@@ -31,10 +31,15 @@ def stage_store(store_master: DataFrame) -> DataFrame:
 
 
 def stage_department(department_week: DataFrame) -> DataFrame:
-    """Latest version per (store, department, week)."""
-    latest = latest_by(
-        department_week, ["store_id", "department_id", "department_date"], latest_order()
-    )
+    """Latest version per (store, department, week).
+
+    Rows are hash-partitioned by (store, week) before the pick: that
+    partitioning satisfies the per-key window and is the one the integration
+    joins on, so the department rows are shuffled once for both.  A hub store
+    with thousands of departments still spreads over its weeks.
+    """
+    clustered = department_week.repartition("store_id", "department_date")
+    latest = latest_by(clustered, ["store_id", "department_id", "department_date"], latest_order())
     return latest.select(
         "store_id",
         "department_id",
