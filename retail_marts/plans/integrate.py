@@ -163,38 +163,33 @@ def integrate_store_grain(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     date, file, row, weekly sales).  The figures are not real weekly sales; the
     job exists to reproduce and compare with the source's numbers.
 
-    Reduction.  The last-updated time is the run time when any update time is
-    NULL, else the greatest of the three, so it only grows with each side's
-    update time inside the 'NULL' and 'not NULL' classes.  The winner is
-    therefore one of at most four pairs: (latest fact row with NULL update,
-    latest with an update time) per (store, week) times the same two per
-    (store, department).  Both sides are summarised to those two rows before
-    the join, and the pair is picked with ``greatest`` inside the joined row.
-    The join output is the result size; the product of raw rows is never built.
+    Reduction.  Per (store, week) keep two fact rows: the latest with a NULL
+    update time (fn) and the latest with one (fv); per (store, department) the
+    same two department rows (dn, dv).  The last-updated time is the run time
+    whenever an update time is unknown, else the greatest of the three.  So
+    the winner is (fv, dv) exactly when the store's update time is known, both
+    exist and their greatest update time is later than the run time; in every
+    other case it is the latest fact row and the latest department row under
+    the NULL-newest order, (fn or fv, dn or dv).  The join therefore pairs two
+    small summaries and its output is the result itself; the product of raw
+    fact and department rows per store is never built.
     """
     run = ts(run_ts)
     fact = stage_fact(feeds.store_week)
-    f_order = [
-        F.col("update_dts").isNull().alias("unull"), F.col("update_dts"), F.col("source_file_name"),
-        F.col("source_file_row_number"),
-    ]
+    f_order = [F.col("update_dts"), F.col("source_file_name"), F.col("source_file_row_number")]
     f_payload = [F.col("insert_dts"), F.col("is_holiday"), *[F.col(m) for m in MEASURES]]
     f_sum = fact.groupBy("store_id", "fact_date").agg(
         _best(F.col("update_dts").isNull(), f_order, f_payload).alias("fn"),
         _best(F.col("update_dts").isNotNull(), f_order, f_payload).alias("fv"),
     )
-    dept = stage_department(feeds.department_week)
-    d_order = [
-        F.col("update_dts").isNull().alias("unull"), F.col("update_dts"), F.col("date"), F.col("source_file_name"),
-        F.col("source_file_row_number"), F.col("weekly_sales"),
-    ]
-    d_payload = [F.col("insert_dts")]
+    dept = stage_department(feeds.department_week, ("store_id", "department_id"))
+    d_order = [F.col("update_dts"), F.col("date"), F.col("source_file_name"), F.col("source_file_row_number"),
+               F.col("weekly_sales")]
     d_sum = dept.groupBy("store_id", "department_id").agg(
-        _best(F.col("update_dts").isNull(), d_order, d_payload).alias("dn"),
-        _best(F.col("update_dts").isNotNull(), d_order, d_payload).alias("dv"),
+        _best(F.col("update_dts").isNull(), d_order, [F.col("insert_dts")]).alias("dn"),
+        _best(F.col("update_dts").isNotNull(), d_order, [F.col("insert_dts")]).alias("dv"),
     )
-    store = _store_side(stage_store(feeds.store_master))
-    f_store = f_sum.join(store, "store_id", "left")
+    f_store = f_sum.join(broadcast_checked(_store_side(stage_store(feeds.store_master))), "store_id", "left")
     # Inner join plus the stores without departments, rather than one left
     # join, so adaptive execution may split a hub store's partition on either side.
     paired = f_store.join(d_sum, "store_id", "inner")
@@ -205,59 +200,40 @@ def integrate_store_grain(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     )
     both = paired.unionByName(lonely)
 
-    s_null = F.col("_store_found").isNull() | F.col("store_update_dts").isNull()
-    combos = []
-    for fk in ("fn", "fv"):
-        for dk in ("dn", "dv", None):
-            f, d = F.col(fk), (F.col(dk) if dk else None)
-            if d is None:
-                # No department row in the store at all: only the fact side counts.
-                valid = F.col(fk).isNotNull() & F.col("dn").isNull() & F.col("dv").isNull()
-                rlu = run
-                d_parts = [F.lit(None).cast("boolean"), F.lit(None).cast("timestamp_ntz"),
-                           F.lit(None).cast("date"), F.lit(None).cast("string"),
-                           F.lit(None).cast("bigint"), F.lit(None).cast("decimal(18,2)"),
-                           F.lit(None).cast("timestamp_ntz")]
-            else:
-                valid = f.isNotNull() & d.isNotNull()
-                rlu = F.when(s_null | f["update_dts"].isNull() | d["update_dts"].isNull(), run).otherwise(
-                    F.greatest(f["update_dts"], d["update_dts"], F.col("store_update_dts"))
-                )
-                d_parts = [d["unull"], d["update_dts"], d["date"], d["source_file_name"],
-                           d["source_file_row_number"], d["weekly_sales"], d["insert_dts"]]
-            combos.append(F.when(valid, F.struct(
-                rlu.alias("rlu"),
-                f["unull"].alias("f_unull"), f["update_dts"].alias("f_u"), f["source_file_name"].alias("f_file"),
-                f["source_file_row_number"].alias("f_row"),
-                d_parts[0].alias("d_unull"), d_parts[1].alias("d_u"), d_parts[2].alias("d_date"),
-                d_parts[3].alias("d_file"), d_parts[4].alias("d_row"), d_parts[5].alias("weekly_sales"),
-                d_parts[6].alias("d_insert"),
-                f["insert_dts"].alias("f_insert"), f["is_holiday"].alias("is_holiday"),
-                *[f[m].alias(m) for m in MEASURES],
-            )))
-    best = F.greatest(*combos)
-    w = both.select("store_id", "fact_date", "department_id", "store_type", "store_size",
-                    "store_insert_dts", "store_update_dts", best.alias("b"))
-    return w.select(
+    s_known = F.col("_store_found").isNotNull() & F.col("store_update_dts").isNotNull()
+    fn, fv, dn, dv = (F.col(c) for c in ("fn", "fv", "dn", "dv"))
+    use_known = s_known & fv.isNotNull() & dv.isNotNull() & (
+        F.greatest(fv["update_dts"], dv["update_dts"], F.col("store_update_dts")) > run
+    )
+    f = F.when(use_known, fv).otherwise(F.coalesce(fn, fv))
+    d = F.when(use_known, dv).otherwise(F.coalesce(dn, dv))
+    picked = both.select(
+        "store_id", "fact_date", "department_id", "store_type", "store_size", "store_insert_dts",
+        "store_update_dts", "_store_found", f.alias("f"), d.alias("d"),
+    )
+    rlu = F.when(
+        ~s_known | F.col("f.update_dts").isNull() | F.col("d").isNull() | F.col("d.update_dts").isNull(), run
+    ).otherwise(F.greatest(F.col("f.update_dts"), F.col("d.update_dts"), F.col("store_update_dts")))
+    return picked.select(
         "store_id",
         "department_id",
         date_key(F.col("fact_date")).alias("date_id"),
         composite_key(F.col("store_id"), F.col("department_id"), date_key(F.col("fact_date"))).alias("unique_key"),
         "fact_date",
-        F.col("b.weekly_sales").alias("weekly_sales"),
+        F.col("d.weekly_sales").alias("weekly_sales"),
         "store_type",
         "store_size",
-        F.col("b.temperature").alias("temperature"),
-        F.col("b.fuel_price").alias("fuel_price"),
-        F.col("b.cpi").alias("cpi"),
-        F.coalesce(F.col("b.unemployment"), F.lit(0.0)).alias("unemployment"),
-        *[F.col(f"b.markdown{i}").alias(f"markdown{i}") for i in range(1, 6)],
-        F.col("b.is_holiday").alias("is_holiday"),
-        F.col("b.f_insert").alias("fact_insert_dts"),
-        F.col("b.f_u").alias("fact_update_dts"),
-        F.col("b.d_insert").alias("dept_insert_dts"),
-        F.col("b.d_u").alias("dept_update_dts"),
+        F.col("f.temperature").alias("temperature"),
+        F.col("f.fuel_price").alias("fuel_price"),
+        F.col("f.cpi").alias("cpi"),
+        F.coalesce(F.col("f.unemployment"), F.lit(0.0)).alias("unemployment"),
+        *[F.col(f"f.markdown{i}").alias(f"markdown{i}") for i in range(1, 6)],
+        F.col("f.is_holiday").alias("is_holiday"),
+        F.col("f.insert_dts").alias("fact_insert_dts"),
+        F.col("f.update_dts").alias("fact_update_dts"),
+        F.col("d.insert_dts").alias("dept_insert_dts"),
+        F.col("d.update_dts").alias("dept_update_dts"),
         "store_insert_dts",
         "store_update_dts",
-        F.col("b.rlu").alias("record_last_updated_ts"),
+        rlu.alias("record_last_updated_ts"),
     )

@@ -30,15 +30,16 @@ def stage_store(store_master: DataFrame) -> DataFrame:
     )
 
 
-def stage_department(department_week: DataFrame) -> DataFrame:
+def stage_department(department_week: DataFrame, cluster_by: tuple[str, ...] = ("store_id", "department_date")) -> DataFrame:
     """Latest version per (store, department, week).
 
-    Rows are hash-partitioned by (store, week) before the pick: that
-    partitioning satisfies the per-key window and is the one the integration
-    joins on, so the department rows are shuffled once for both.  A hub store
-    with thousands of departments still spreads over its weeks.
+    Rows are hash-partitioned by ``cluster_by`` (a subset of the key) before
+    the pick, so the next step keyed the same way reuses the shuffle: the
+    integration joins on (store, week), the store-grain summary groups by
+    (store, department).  A hub store with thousands of departments still
+    spreads over its weeks or departments.
     """
-    clustered = department_week.repartition("store_id", "department_date")
+    clustered = department_week.repartition(*cluster_by)
     latest = latest_by(clustered, ["store_id", "department_id", "department_date"], latest_order())
     return latest.select(
         "store_id",
