@@ -89,3 +89,38 @@ def test_integration_with_a_run_time_before_some_updates(spark, small, grain):
     fn = integrate.integrate_store_date if grain == "store_date" else integrate.integrate_store_grain
     sql = "WITH " + integrated_cte(run_ts, grain) + " SELECT * FROM integrated"
     assert_same_rows(fn(feeds, run_ts), duck(small), sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_history_resumed_after_a_load_equals_full_history(spark, request, which):
+    """Continuing from the open versions after some load gives the same final history."""
+    folder = request.getfixturevalue(which)
+    feeds = read_feeds(spark, folder)
+    cut = "2022-03-01 00:00:00"
+    first = history.snapshot_history(feeds.up_to(cut)).checkpoint()
+    last_load = feeds.up_to(cut).store_week.agg(F.max("insert_dts")).first()[0]
+    for df in (feeds.up_to(cut).department_week, feeds.up_to(cut).store_master):
+        m = df.agg(F.max("insert_dts")).first()[0]
+        if m is not None and (last_load is None or m > last_load):
+            last_load = m
+    continued = history.versions_after(feeds, last_load, first.filter(F.col("valid_to").isNull()))
+    combined = first.filter(F.col("valid_to").isNotNull()).unionByName(continued)
+    assert rows(combined.collect()) == rows(history.snapshot_history(feeds).collect())
+
+
+def test_snapshot_stream_on_small_feeds(spark, small, workdir):
+    from retail_marts.streaming import snapshot
+
+    rows_df = snapshot.feed_rows(read_feeds(spark, small)).checkpoint()
+    loads = [r[0] for r in rows_df.select("insert_dts").distinct().orderBy("insert_dts").collect()]
+    watched = os.path.join(workdir, "arrivals")
+    state, ckpt = os.path.join(workdir, "state"), os.path.join(workdir, "ckpt")
+    half = len(loads) // 2
+    for group in (loads[:half], loads[half:]):
+        for t in group:
+            # One file per load, written in load order: loads arrive whole and in order.
+            rows_df.filter(F.col("insert_dts") == t).coalesce(1).write.mode("append").parquet(watched)
+        src = spark.readStream.schema(rows_df.schema).option("maxFilesPerTrigger", 40).parquet(watched)
+        snapshot.start_snapshot_stream(src, state, ckpt).awaitTermination()
+    got = snapshot.read_history(spark, state)
+    assert rows(got.collect()) == rows(history.snapshot_history(read_feeds(spark, small)).collect())
