@@ -309,3 +309,8 @@ def run_marts(spark: SparkSession, folder: str, warehouse: str | None = None, ru
 
     warehouse = warehouse or scratch_dir(spark, "warehouse")
     return pipeline.run_marts(spark, read_feeds(spark, folder), warehouse, run_ts)
+
+
+def unknown_update_keys(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Keys re-versioned at every run because one of their update times is unknown."""
+    return feed_checks.unknown_update_keys(integrate.integrate_store_date(read_feeds(spark, folder), run_ts), run_ts)

@@ -99,3 +99,24 @@ def orphan_store_ids(feeds: Feeds) -> DataFrame:
         F.coalesce(F.col("department_rows"), F.lit(0)).cast("bigint").alias("department_rows"),
         F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
     )
+
+
+def unknown_update_keys(integrated: DataFrame, run_ts) -> DataFrame:
+    """Integrated keys whose last-updated time is the run time because an update time is unknown.
+
+    Such keys get a new version at every later snapshot run.  ``missing`` names
+    the sources: 'fact', 'department', 'store' (NULL update time) or
+    'store_missing' (store absent from the store feed).
+    """
+    from retail_marts.functions import ts
+
+    run = ts(run_ts)
+    missing = F.concat_ws(
+        ",",
+        F.when(F.col("fact_update_dts").isNull(), F.lit("fact")),
+        F.when(F.col("dept_update_dts").isNull(), F.lit("department")),
+        F.when(F.col("store_insert_dts").isNotNull() & F.col("store_update_dts").isNull(), F.lit("store")),
+        F.when(F.col("store_insert_dts").isNull(), F.lit("store_missing")),
+    )
+    keyed = integrated.filter(F.col("unique_key").isNotNull() & (F.col("record_last_updated_ts") == run))
+    return keyed.select("unique_key", "store_id", "department_id", "date_id", missing.alias("missing"))

@@ -59,3 +59,21 @@ LEFT JOIN (SELECT store_id, count(*) AS n FROM department_week GROUP BY 1) d ON
 LEFT JOIN (SELECT store_id, count(*) AS n FROM store_week GROUP BY 1) f ON f.store_id = s.store_id
 WHERE s.store_id NOT IN (SELECT store_id FROM store_master WHERE store_id IS NOT NULL)
 """
+
+
+def _unknown_update_keys_sql() -> str:
+    from retail_marts.plans.integrate_sql import integrated_cte
+
+    return "WITH " + integrated_cte() + """
+SELECT unique_key, store_id, department_id, date_id,
+       concat_ws(',',
+         CASE WHEN fact_update_dts IS NULL THEN 'fact' END,
+         CASE WHEN dept_update_dts IS NULL THEN 'department' END,
+         CASE WHEN store_insert_dts IS NOT NULL AND store_update_dts IS NULL THEN 'store' END,
+         CASE WHEN store_insert_dts IS NULL THEN 'store_missing' END) AS missing
+FROM integrated
+WHERE unique_key IS NOT NULL AND record_last_updated_ts = TIMESTAMP '2030-01-01 00:00:00'
+"""
+
+
+UNKNOWN_UPDATE_KEYS_SQL = _unknown_update_keys_sql()

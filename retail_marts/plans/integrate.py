@@ -4,8 +4,9 @@ Two grains:
 
 * :func:`integrate_store_date` joins department rows of the same store *and
   week* (the aligned grain the marts use).
-* :func:`integrate_store_grain` reproduces the source system's join on store
-  only, where every week of a store meets every department row of that store.
+* :func:`integrate_store_grain` joins department rows on store only, the
+  store-grain figures published earlier: every week of a store meets every
+  department row of that store.
   Written naively that join grows with (fact rows x department rows) per
   store; here it is reduced first (see the function) so its cost grows with its
   output, not with that product.
@@ -154,14 +155,14 @@ def _best(cond: Column, order: list[Column], payload: list[Column]) -> Column:
 
 
 def integrate_store_grain(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The source system's integration: department rows matched on store only.
+    """Integration at store grain: department rows matched on store only.
 
     Each store-week row meets every staged department row of its store,
     whatever the department row's week; one row per (store, department, fact
     date) survives, by last-updated time, then the fact row's (update time NULL
     newest, file, row), then the department row's (update time NULL newest,
     date, file, row, weekly sales).  The figures are not real weekly sales; the
-    job exists to reproduce and compare with the source's numbers.
+    job exists to reproduce and compare with figures computed that way.
 
     Reduction.  Per (store, week) keep two fact rows: the latest with a NULL
     update time (fn) and the latest with one (fv); per (store, department) the

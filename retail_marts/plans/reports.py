@@ -199,7 +199,7 @@ def sales_grand_total(marts: Marts) -> DataFrame:
 # -- fuel -------------------------------------------------------------------
 
 def fuel_by_store_year(marts: Marts) -> DataFrame:
-    """Fuel-price sums per store and year, one term per department row (the source's figure)."""
+    """Fuel-price sums per store and year, one term per department row (figure as published)."""
     fd = fact_with_dates(marts)
     return fd.groupBy("store_id", F.year("store_date").alias("year")).agg(
         F.sum("fuel_price").alias("fuel_price_sum")
