@@ -15,7 +15,18 @@ from retail_marts.sources.tables import read_feeds
 
 
 def _marts(spark: SparkSession, folder: str, grain: str = "store_date") -> marts_mod.Marts:
-    return marts_mod.build_marts(read_feeds(spark, folder), DEFAULT_RUN_TS, grain)
+    """Marts of a first load built from the feeds in ``folder``.
+
+    The integrated rows are checkpointed once: the fact and both dimensions
+    derive from them, so the feeds are integrated once per report rather than
+    once per mart, and the report's lineage starts at stored rows.
+    """
+    from retail_marts.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    feeds = read_feeds(spark, folder)
+    fn = integrate.integrate_store_date if grain == "store_date" else integrate.integrate_store_grain
+    return marts_mod.marts_from_integrated(fn(feeds, DEFAULT_RUN_TS).checkpoint(), DEFAULT_RUN_TS)
 
 
 # -- staging and integration --------------------------------------------------
@@ -224,14 +235,23 @@ def orphan_store_ids(spark: SparkSession, folder: str) -> DataFrame:
 # -- quality ------------------------------------------------------------------
 
 def quality_report(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The thirteen mart checks, over marts checkpointed once so each check rereads stored rows."""
-    from retail_marts.operators.quality import mart_quality_report
+    """The thirteen mart checks.
 
+    The integrated rows are checkpointed once; the three marts are cheap
+    projections of them, so the checks reread stored rows instead of
+    integrating the feeds again for every check.
+    """
+    from retail_marts.operators import scd
+    from retail_marts.operators.quality import mart_quality_report
     from retail_marts.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    m = marts_mod.build_marts(read_feeds(spark, folder), run_ts)
-    return mart_quality_report(m.fact.checkpoint(), m.date_dim.checkpoint(), m.store_dim.checkpoint())
+    integrated = integrate.integrate_store_date(read_feeds(spark, folder), run_ts).checkpoint()
+    return mart_quality_report(
+        marts_mod.build_fact_table(scd.first_load(integrated)),
+        marts_mod.build_date_dim(integrated, run_ts),
+        marts_mod.build_store_dim(integrated, run_ts),
+    )
 
 
 # -- version history ----------------------------------------------------------

@@ -83,7 +83,11 @@ def build_fact_table(history: DataFrame) -> DataFrame:
 def build_marts(feeds: Feeds, run_ts=DEFAULT_RUN_TS, grain: str = "store_date") -> Marts:
     """Marts of a first load: every integrated keyed row is one open fact version."""
     integrate = integrate_store_date if grain == "store_date" else integrate_store_grain
-    integrated = integrate(feeds, run_ts)
+    return marts_from_integrated(integrate(feeds, run_ts), run_ts)
+
+
+def marts_from_integrated(integrated: DataFrame, run_ts=DEFAULT_RUN_TS) -> Marts:
+    """Marts of a first load over already integrated rows."""
     return Marts(
         fact=build_fact_table(scd.first_load(integrated)),
         date_dim=build_date_dim(integrated, run_ts),

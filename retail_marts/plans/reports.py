@@ -41,9 +41,18 @@ def _sum_zero(col: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
+def date_rows(marts: Marts, *cols: str) -> DataFrame:
+    """Date-dimension columns, marked for broadcast.
+
+    The date dimension has at most two rows per calendar date (one per holiday
+    flag), so its size is bounded by the calendar span, not by the data volume.
+    """
+    return F.broadcast(marts.date_dim.select("date_id", *cols))
+
+
 def fact_with_dates(marts: Marts) -> DataFrame:
     """Current fact rows with their date-dimension row (inner; a doubled date counts twice)."""
-    return marts.current_fact().join(marts.date_dim.select("date_id", "store_date", "is_holiday"), "date_id")
+    return marts.current_fact().join(date_rows(marts, "store_date", "is_holiday"), "date_id")
 
 
 def fact_with_stores(marts: Marts) -> DataFrame:
@@ -116,7 +125,7 @@ def store_count_by_type(marts: Marts) -> DataFrame:
 
 def sales_by_type_month(marts: Marts) -> DataFrame:
     """Twelve rows, Jan..Dec, one sales column per store type A, B, C."""
-    fs = fact_with_stores(marts).join(marts.date_dim.select("date_id", "store_date"), "date_id")
+    fs = fact_with_stores(marts).join(date_rows(marts, "store_date"), "date_id")
     wide = (
         fs.filter(F.col("store_type").isin(STORE_TYPES))
         .groupBy(F.month("store_date").alias("month"))
@@ -256,7 +265,7 @@ def _markdown_sums(rows: DataFrame) -> DataFrame:
 
 
 def _markdown_rows(marts: Marts) -> DataFrame:
-    return fact_with_stores(marts).join(marts.date_dim.select("date_id", "store_date"), "date_id")
+    return fact_with_stores(marts).join(date_rows(marts, "store_date"), "date_id")
 
 
 def markdown_by_store_year(marts: Marts) -> DataFrame:
