@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.operators.joins import broadcast_checked
 from retail_marts.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -53,7 +54,9 @@ def position_within(
     """
     keys = [F.col(g).asc_nulls_first() for g in groups]
     ranked = global_position(df, [*keys, *order], "_gpos")
-    starts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
+    # One row per group; broadcast after a size check so a large group is not
+    # pulled into one task by the join back.
+    starts = broadcast_checked(ranked.groupBy(*groups).agg(F.min("_gpos").alias("_start")))
     cond = [ranked[g].eqNullSafe(starts[g]) for g in groups]
     return (
         ranked.join(starts, cond)
