@@ -9,6 +9,8 @@ from retail_marts.functions.columns import (
     greatest_or_null,
     is_number,
     latest_order,
+    lower_case_columns,
+    numeric_id,
     parse_number,
     parse_whole_number,
     ts,
@@ -24,6 +26,8 @@ __all__ = [
     "greatest_or_null",
     "is_number",
     "latest_order",
+    "lower_case_columns",
+    "numeric_id",
     "parse_number",
     "parse_whole_number",
     "scaled_label",

@@ -85,3 +85,13 @@ def composite_key(*cols: Column) -> Column:
             parts.append(F.lit("-"))
         parts.append(c.cast("string"))
     return F.concat(*parts)
+
+
+def numeric_id(col: Column) -> Column:
+    """A numeric-looking id ('3', '3.0', 3.0) as int; anything else NULL."""
+    return col.try_cast("double").try_cast("int")
+
+
+def lower_case_columns(df):
+    """The DataFrame with every column name lower-cased (names are case-insensitive upstream)."""
+    return df.toDF(*[c.lower() for c in df.columns])

@@ -265,7 +265,18 @@ def _markdown_sums(rows: DataFrame) -> DataFrame:
 
 
 def _markdown_rows(marts: Marts) -> DataFrame:
-    return fact_with_stores(marts).join(date_rows(marts, "store_date"), "date_id")
+    """Current fact rows that have a store-dimension row, with their date.
+
+    The store dimension is used only as a filter and holds one row per
+    (store, department), so a semi join gives the same rows as the inner join
+    without carrying its columns.
+    """
+    keys = marts.store_dim.select("store_id", "department_id")
+    return (
+        marts.current_fact()
+        .join(keys, ["store_id", "department_id"], "left_semi")
+        .join(date_rows(marts, "store_date"), "date_id")
+    )
 
 
 def markdown_by_store_year(marts: Marts) -> DataFrame:

@@ -93,3 +93,12 @@ def test_labels(spark):
     assert list(got[1]) == ["0.01bn", "12M", "12.3M", "12.35M", "12,345,678.90"]
     assert list(got[2]) == ["0.00bn", "0M", "1,234", "1.2K", "1,234.50"]
     assert list(got[3]) == ["N/A"] * 5
+
+
+def test_numeric_ids_and_lower_case_names(spark):
+    from retail_marts.functions import lower_case_columns, numeric_id
+
+    df = spark.createDataFrame([("3",), ("3.0",), ("x",), (None,)], "Store_ID string")
+    out = lower_case_columns(df)
+    assert out.columns == ["store_id"]
+    assert [r[0] for r in out.select(numeric_id(F.col("store_id"))).collect()] == [3, 3, None, None]
