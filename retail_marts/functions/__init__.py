@@ -10,6 +10,7 @@ from retail_marts.functions.columns import (
     is_number,
     latest_order,
     lower_case_columns,
+    ntz_micros,
     numeric_id,
     parse_number,
     parse_whole_number,
@@ -27,6 +28,7 @@ __all__ = [
     "is_number",
     "latest_order",
     "lower_case_columns",
+    "ntz_micros",
     "numeric_id",
     "parse_number",
     "parse_whole_number",

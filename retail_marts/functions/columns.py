@@ -15,12 +15,23 @@ WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def ts(value: str | dt.datetime | Column) -> Column:
-    """A timestamp_ntz literal (wall-clock time, no zone), or the column as given."""
+    """A timestamp_ntz literal (wall-clock time, no zone), or the column as given.
+
+    Built from text, so the session time zone never shifts it.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_micros(col: Column) -> Column:
+    """Microseconds from 1970-01-01 of a timestamp_ntz, independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col)
 
 
 def is_number(text: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_marts.functions import ntz_micros
 from retail_marts.plans.staging import stage_fact
 from retail_marts.sources.tables import Feeds
 
@@ -63,7 +64,7 @@ def duplicate_deliveries(feeds: Feeds) -> DataFrame:
 def late_restatements(department_week: DataFrame) -> DataFrame:
     """Department rows loaded after another version of their key but with an older update time."""
     key = ["store_id", "department_id", "department_date"]
-    load_us = F.unix_micros(F.col("insert_dts").cast("timestamp"))
+    load_us = ntz_micros(F.col("insert_dts"))
     earlier = Window.partitionBy(*key).orderBy(load_us).rangeBetween(Window.unboundedPreceding, -1)
     held = department_week.withColumn("held_update_dts", F.max("update_dts").over(earlier))
     late = held.filter(F.col("update_dts").isNotNull() & (F.col("update_dts") < F.col("held_update_dts")))
