@@ -20,6 +20,7 @@ def _write(path, text):
 
 
 def _dept_lines(n, start=0):
+    """Made-up department lines for the tests."""
     return "".join(
         f"{1 + i % 3},{i},2021-01-{1 + i % 28:02d},{i}.25,{'true' if i % 2 else 'false'},"
         f"{'' if i % 5 == 0 else '2021-01-02 03:04:05.123456'}\n"
@@ -28,6 +29,7 @@ def _dept_lines(n, start=0):
 
 
 def test_line_numbers_rejects_and_types(spark, workdir):
+    # Made-up delivery; line 4 is deliberately malformed (text id, bad date).
     _write(os.path.join(workdir, "in", "department_2021-01-09-02-00-00.csv"),
            DEPT_HEADER + _dept_lines(3) + "7,x,not-a-date,1.0,true,\n" + _dept_lines(2, 3))
     _write(os.path.join(workdir, "in", "notes.txt"), "not a feed file\n")
