@@ -130,3 +130,16 @@ def test_latest_stream_ignores_late_rows(spark, workdir):
         sales.append(sorted((r.department_id, int(r.weekly_sales)) for r in latest.read_latest(spark, state).collect()))
     assert sales == [[(1, 10)], [(1, 10)], [(1, 30), (2, 40)]]
     assert latest.read_latest(spark, state).filter(F.col("department_id") == 1).first().update_dts is None
+
+
+def test_manifest_is_appended_per_run(spark, workdir):
+    from retail_marts.sources.landing import write_manifest
+
+    # Made-up landing log: one known file, one unknown.
+    df = spark.createDataFrame([("a/stores.csv", 10, None), ("a/notes.csv", 5, None)],
+                               "file_path string, file_bytes bigint, landed_at timestamp_ntz")
+    path = os.path.join(workdir, "manifest")
+    write_manifest(route_landed_files(df), path)
+    write_manifest(route_landed_files(df), path)
+    got = sorted((r.file_name, r.status) for r in spark.read.parquet(path).collect())
+    assert got == [("notes.csv", "skipped"), ("notes.csv", "skipped"), ("stores.csv", "routed"), ("stores.csv", "routed")]
