@@ -48,16 +48,12 @@ def ngrams(texts: pa.Array, order: int, bits: int) -> tuple[list[np.ndarray], np
     return [g >> np.uint64(64 - bits) for g in found], text, np.arange(len(word)) - bounds[text]
 
 
-def _distinct(grams: list[np.ndarray], place: np.ndarray) -> np.ndarray:
-    return np.concatenate([g[place >= k] for k, g in enumerate(grams)])
-
-
 def _send(order: int, bits: int, tables: int):
     edges = np.array([(i << bits) // tables for i in range(1, tables)], np.uint64)
 
     def run(chunk: pa.Table) -> pa.Table:
         grams, _, place = ngrams(chunk["text"].combine_chunks(), order, bits)
-        keys, counts = np.unique(_distinct(grams, place), return_counts=True)
+        keys, counts = np.unique(np.concatenate([g[place >= k] for k, g in enumerate(grams)]), return_counts=True)
         cuts = np.searchsorted(keys, edges)
         gaps = [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)]
         return pa.table({
@@ -85,17 +81,15 @@ def _score(order: int, bits: int, backoff: float):
         rows = chunk.num_rows
         parts = sent.sort_by("part")["totals"].to_pylist()
         totals = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, parts)]).astype(np.int64)
-        keys, entry = np.unique(_distinct(grams, place), return_inverse=True)
-        owner = np.concatenate([text[place >= k] for k in range(order)])
-        _, own, times = np.unique(owner * max(1, len(keys)) + entry, return_inverse=True, return_counts=True)
-        elsewhere = totals[entry] - times[own]
-        # Words of unigrams only count as seen once at least, so that every score is finite.
-        others, at = [], 0
-        for k in range(order):
-            has = place >= k
-            full = np.zeros(len(text), np.int64)
-            full[has] = elsewhere[at : (at := at + has.sum())]
-            others.append(full)
+        found = [np.unique(gram[place >= k], return_inverse=True) for k, gram in enumerate(grams)]
+        keys = np.unique(np.concatenate([distinct for distinct, _ in found]))
+        others = []
+        for k, (distinct, entry) in enumerate(found):
+            _, own, times = np.unique(text[place >= k] * len(distinct) + entry, return_inverse=True, return_counts=True)
+            count = np.zeros(len(text), np.int64)
+            count[place >= k] = totals[np.searchsorted(keys, distinct)][entry] - times[own]
+            others.append(count)
+        # A word that no other text has counts as seen once, so that every score is finite.
         value, used = np.log(np.maximum(others[0], 1)), np.zeros(len(text), np.int64)
         for k in range(1, order):
             seen = np.flatnonzero(others[k])
