@@ -82,7 +82,8 @@ def _score(order: int, bits: int, backoff: float):
         parts = sent.sort_by("part")["totals"].to_pylist()
         totals = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, parts)]).astype(np.int64)
         found = [np.unique(gram[place >= k], return_inverse=True) for k, gram in enumerate(grams)]
-        keys = np.unique(np.concatenate([distinct for distinct, _ in found]))
+        keys = np.sort(np.concatenate([distinct for distinct, _ in found]))
+        keys = np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])
         others = []
         for k, (distinct, entry) in enumerate(found):
             _, own, times = np.unique(text[place >= k] * len(distinct) + entry, return_inverse=True, return_counts=True)
