@@ -15,6 +15,8 @@ import math
 import os
 import re
 import struct
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,17 +87,28 @@ class Transducer:
     def __init__(self, model: Model):
         self.model = model
         self.ids = {p: i for i, (p, _, kind) in enumerate(model.pieces) if kind in (NORMAL, USER)}
-        self.heads = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.arcs = {p[:n]: False for p in self.ids for n in range(1, len(p))} | dict.fromkeys(self.ids, True)
         self.bytes = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(model.pieces) if kind == BYTE}
         self.unknown = next((i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN), 0)
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.free: dict[tuple[str, str], bool] = {}
         self.costs = {p: -model.pieces[i][1] for p, i in self.ids.items()}
         self.fallback = max(self.costs.values(), default=0.0) + 10
-        # No arc may cross a boundary where the text is cut into words.
-        alphabet = {c for p in self.ids for c in p}
-        loose = "" if "\n" in alphabet else "\n"
-        joined = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}{loose}]+|{SPACE}+|\n+")
+        self.words = self._cuts()
+
+    def _cuts(self) -> re.Pattern:
+        """Matches the words of a normalised text; no piece reaches over the end of a word.
+
+        A word is spaces, then marks, then other characters.  The marks are closed under
+        "a piece has this character right before a mark".
+        """
+        pairs = {pair for p in self.ids for pair in zip(p, p[1:])}
+        if any(a != SPACE == b for a, b in pairs):
+            return re.compile("(?s).+")
+        marks = {c for pair in pairs for c in pair if not c.isalnum() and c != SPACE} | set(".,;:!?") | {"\n"}
+        while more := {a for a, b in pairs if b in marks and a != SPACE} - marks:
+            marks |= more
+        listed = "".join(map(re.escape, sorted(marks)))
+        return re.compile(f"{SPACE}*[{listed}]*[^{SPACE}{listed}]+|{SPACE}*[{listed}]+|{SPACE}+")
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging neighbours into pieces, the best piece first and the leftmost of equals."""
@@ -111,40 +124,60 @@ class Transducer:
                 joins[i - 1] = of(i - 1)
         return parts
 
-    def cost(self, last: str, piece: str) -> float:
-        """Of taking ``piece`` after ``last`` (empty at the start)."""
-        if self.model.kind == UNIGRAM:
-            return self.costs[piece]
-        free = self.apart.get((last, piece))
-        if free is None:
-            free = self.apart[last, piece] = self.merged(last + piece) == [p for p in (last, piece) if p]
-        return 0.0 if free else math.inf
+    def steps(self, word: str, at: int) -> list[str]:
+        """Labels of the arcs that match ``word`` from ``at`` on, the shortest first."""
+        found = [] if word[at] in self.ids else [word[at]]  # takes byte arcs, or the unknown piece
+        for end in range(at + 1, len(word) + 1):
+            whole = self.arcs.get(piece := word[at:end])
+            if whole is None:
+                break
+            if whole:
+                found.append(piece)
+        return found
 
-    def shortest(self, word: str) -> list[int]:
-        """Ids on the cheapest path through ``word``."""
-        size, unigram = len(word), self.model.kind == UNIGRAM
-        costs, last, origin = [0.0] + [math.inf] * size, [""] * (size + 1), [0] * (size + 1)
-        for at in range(size):
-            so_far, before = costs[at], last[at]
-            if so_far == math.inf:
+    def free_path(self, word: str) -> list[str]:
+        """The one path of a byte-pair model that costs nothing.
+
+        Each place of the word is reached by one free path at most, so a place from which
+        the search has come back is never tried again.
+        """
+        path, open_steps, dead, at = [""], [self.steps(word, 0)], set(), 0
+        while at < len(word):
+            if not open_steps[-1]:
+                dead.add(at)
+                open_steps.pop()
+                at -= len(path.pop())
+                continue
+            pair = path[-1], open_steps[-1].pop()
+            if at + len(pair[1]) in dead:
                 continue
-            if word[at] not in self.ids:  # a byte arc, or the unknown piece
-                if so_far + self.fallback < costs[at + 1]:
-                    costs[at + 1], last[at + 1], origin[at + 1] = so_far + self.fallback, word[at], at
-            for end in range(at + 1, size + 1):
-                piece = word[at:end]
-                if piece not in self.heads:
-                    break
-                # A byte-pair model has one path to each place: no need to look at others.
-                if piece in self.ids and (unigram or costs[end] == math.inf):
-                    cost = so_far + self.cost(before, piece)
-                    if cost < costs[end]:
-                        costs[end], last[end], origin[end] = cost, piece, at
-        path, at = [], size
-        while at:
-            path.append(last[at])
-            at = origin[at]
-        return [i for piece in reversed(path) for i in self.piece_ids(piece)]
+            free = self.free.get(pair)
+            if free is None:
+                free = self.free[pair] = self.merged(pair[0] + pair[1]) == [p for p in pair if p]
+            if free:
+                path.append(pair[1])
+                at += len(pair[1])
+                open_steps.append(self.steps(word, at) if at < len(word) else [])
+        return path[1:]
+
+    def cheapest_path(self, word: str) -> list[str]:
+        """The path of a unigram model with the least sum of costs."""
+        best: list[tuple[float, int]] = [(0.0, 0)] + [(math.inf, 0)] * len(word)
+        for at in range(len(word)):
+            for piece in self.steps(word, at):
+                cost = best[at][0] + self.costs.get(piece, self.fallback)
+                if cost < best[at + len(piece)][0]:
+                    best[at + len(piece)] = cost, at
+        path, end = [], len(word)
+        while end:
+            path.append(word[best[end][1] : end])
+            end = best[end][1]
+        return path[::-1]
+
+    def shortest(self, word: str) -> list[int]:
+        """Ids on the shortest path through ``word``."""
+        path = self.free_path(word) if self.model.kind == BPE else self.cheapest_path(word)
+        return [i for piece in path for i in self.piece_ids(piece)]
 
     def piece_ids(self, piece: str) -> list[int]:
         if piece in self.ids:
@@ -169,18 +202,31 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-            self.transducer.apart.clear()
+        if len(self.transducer.free) >= CACHED_WORDS:
+            self.transducer.free.clear()
         found = self[word] = np.array(self.transducer.shortest(word), np.int32).tobytes()
         return found
 
 
+def _compiled(data: bytes) -> _Words:
+    """The transducer of a model file with its encoded words.
+
+    A worker process runs many tasks and gets this module anew with each, so what it has
+    compiled stays in a module that outlives them.
+    """
+    home = sys.modules.setdefault("compiled_pieces", types.ModuleType("compiled_pieces"))
+    if getattr(home, "data", None) != data:
+        home.data, home.words = data, _Words(Transducer(Model(data)))
+    return home.words
+
+
 def encoder(data: bytes) -> object:
     """A column function from texts to arrays of ids; null stays null."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = Transducer(Model(data))
-        words = _Words(transducer)
+        words = _compiled(data)
+        transducer = words.transducer
         for texts in batches:
             found = [
                 b"".join(map(words.__getitem__, transducer.words.findall(transducer.normalised(t.as_py() or ""))))
@@ -198,7 +244,7 @@ def decoder(data: bytes) -> object:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Model(data)
+        model = _compiled(data).transducer.model
         written = {BYTE: lambda p: bytes([int(p[3:5], 16)]), CONTROL: lambda p: b"", UNKNOWN: lambda p: " ⁇ ".encode()}
         plain = lambda p: p.replace(SPACE, " ").encode()
         pieces = pa.array([written.get(kind, plain)(p) for p, _, kind in model.pieces], pa.large_binary())
