@@ -13,7 +13,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_marts.llm.components import connected_components, roots, unite
@@ -131,6 +131,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     )
 
 
+def keep_representatives(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is the smallest of its component, repeated rows once."""
+    kept = near_duplicates(docs, shingle, radius).where("doc_id <=> component_id").select(F.col("doc_id").alias("_doc"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_id"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc")), "left_semi")
+    again = F.row_number().over(Window.partitionBy("doc_id", "text_id").orderBy("doc_id"))
+    return rows.withColumn("again", again).where("again = 1").select("row.*")
+
+
 def simhash_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of all documents: three-word shingles, three bits."""
     return near_duplicates(read_table(spark, folder, "documents"))
