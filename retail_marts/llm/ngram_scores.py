@@ -25,12 +25,15 @@ CHUNK_BYTES = 8 << 20
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers byte plane by byte plane, which the shuffle's compression shrinks well."""
-    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Whole numbers byte plane by byte plane, compressed."""
+    planes = np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), np.uint8) if size else np.zeros(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def ngrams(texts: pa.Array, order: int, bits: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
