@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 # A number in the text measures: optional sign, digits, optionally a point and
 # digits, after surrounding spaces are trimmed.  'NA', '' and '1e3' are not numbers.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A whole number, as store sizes are delivered.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def ts(value: str | dt.datetime | Column) -> Column:

@@ -7,26 +7,29 @@ job's result as a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_marts.plans import cpi, feed_checks, integrate, marts as marts_mod, reports, staging
+from retail_marts.plans import cpi, feed_checks, history_reports, integrate, marts as marts_mod, reports, staging
 from retail_marts.plans.integrate import DEFAULT_RUN_TS
-from retail_marts.sources.tables import read_feeds
+from retail_marts.plans.pipeline import write_table
+from retail_marts.session import scratch_dir
+from retail_marts.sources.tables import read_feeds, read_feeds_with_late
 
 
 def _marts(spark: SparkSession, folder: str, grain: str = "store_date") -> marts_mod.Marts:
     """Marts of a first load built from the feeds in ``folder``.
 
-    The integrated rows are checkpointed once: the fact and both dimensions
-    derive from them, so the feeds are integrated once per report rather than
-    once per mart, and the report's lineage starts at stored rows.
+    Nothing is stored on the way, so a report's scan reads only the columns that the
+    report needs.  To produce many reports, build the marts once and use :func:`run_reports`.
     """
-    from retail_marts.session import ensure_checkpoint_dir
+    return marts_mod.build_marts(read_feeds(spark, folder), DEFAULT_RUN_TS, grain)
 
-    ensure_checkpoint_dir(spark)
-    feeds = read_feeds(spark, folder)
-    fn = integrate.integrate_store_date if grain == "store_date" else integrate.integrate_store_grain
-    return marts_mod.marts_from_integrated(fn(feeds, DEFAULT_RUN_TS).checkpoint(), DEFAULT_RUN_TS)
+
+def _write(spark: SparkSession, df: DataFrame, warehouse: str | None, *table: str) -> DataFrame:
+    """``df`` written over a table of ``warehouse`` (default: a new one in the shared scratch folder)."""
+    return write_table(df, os.path.join(warehouse or scratch_dir(spark, "warehouse"), *table), spark)
 
 
 # -- staging and integration --------------------------------------------------
@@ -39,8 +42,11 @@ def stage_department(spark: SparkSession, folder: str) -> DataFrame:
     return staging.stage_department(read_feeds(spark, folder).department_week)
 
 
-def stage_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.stage_fact(read_feeds(spark, folder).store_week)
+def stage_fact(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Typed store-week rows; rows whose strict measures are no numbers go to quarantine."""
+    store_week = read_feeds(spark, folder).store_week
+    _write(spark, staging.reject_fact_rows(store_week), warehouse, "quarantine", "fact_rejects")
+    return staging.stage_fact(store_week)
 
 
 def reject_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,16 +63,19 @@ def integrate_store_grain(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_T
 
 # -- marts --------------------------------------------------------------------
 
-def build_date_dim(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return marts_mod.build_date_dim(integrate.integrate_store_date(read_feeds(spark, folder), run_ts), run_ts)
+def build_date_dim(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
+    marts = marts_mod.build_marts(read_feeds(spark, folder), run_ts)
+    return _write(spark, marts.date_dim, warehouse, "gold", "date_dim")
 
 
-def build_store_dim(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return marts_mod.build_store_dim(integrate.integrate_store_date(read_feeds(spark, folder), run_ts), run_ts)
+def build_store_dim(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
+    marts = marts_mod.build_marts(read_feeds(spark, folder), run_ts)
+    return _write(spark, marts.store_dim, warehouse, "gold", "store_dim")
 
 
-def build_fact_table(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return marts_mod.build_marts(read_feeds(spark, folder), run_ts).fact
+def build_fact_table(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
+    marts = marts_mod.build_marts(read_feeds(spark, folder), run_ts)
+    return _write(spark, marts.fact, warehouse, "gold", "fact")
 
 
 # -- reports ------------------------------------------------------------------
@@ -203,13 +212,42 @@ def indicator_correlation_by_store(spark: SparkSession, folder: str) -> DataFram
     return cpi.indicator_correlation_by_store(_marts(spark, folder))
 
 
+def comparable_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.comparable_store_sales(_marts(spark, folder))
+
+
+def run_reports(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write all reports from the gold tables in ``warehouse``; the marts are built only if it has none."""
+    from retail_marts.plans import pipeline, report_run
+
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    if not pipeline.has_gold(spark, warehouse):
+        pipeline.run_marts(spark, read_feeds(spark, folder), warehouse)
+    return report_run.run_reports(spark, pipeline.read_gold(spark, warehouse), warehouse)
+
+
 # -- feeds --------------------------------------------------------------------
 
-def route_landed_files(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    from retail_marts.sources.landing import route_landed_files as route
+def route_landed_files(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
+    """Where each landed file goes; also appended to the manifest, with a warning for each skipped file."""
+    from retail_marts.sources import landing
     from retail_marts.sources.tables import read_landed_files
 
-    return route(read_landed_files(spark, folder), run_ts)
+    routed = landing.route_landed_files(read_landed_files(spark, folder), run_ts)
+    landing.write_manifest(routed, os.path.join(warehouse or scratch_dir(spark, "warehouse"), "manifest"))
+    return routed
+
+
+def null_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_checks.null_key_rows(read_feeds_with_late(spark, folder))
+
+
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_checks.sales_reconciliation(read_feeds_with_late(spark, folder))
+
+
+def profile_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_checks.profile_loads(read_feeds(spark, folder))
 
 
 def bronze_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,13 +309,18 @@ def _latest_load(spark: SparkSession, folder: str):
     return t
 
 
-def snapshot_first_load(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def snapshot_first_load(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
+    """The history's first versions; rows without a key go to quarantine."""
     from retail_marts.operators import scd
 
-    return scd.first_load(integrate.integrate_store_date(read_feeds(spark, folder), run_ts))
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    integrated = integrate.integrate_store_date(read_feeds(spark, folder), run_ts)
+    integrated = _write(spark, integrated, warehouse, "integration", "integrated")
+    _write(spark, scd.quarantined_rows(integrated), warehouse, "quarantine", "null_keys")
+    return _write(spark, scd.first_load(integrated), warehouse, "snapshots", "first_load")
 
 
-def snapshot_apply(spark: SparkSession, folder: str, t=None, run_ts=None) -> DataFrame:
+def snapshot_apply(spark: SparkSession, folder: str, t=None, run_ts=None, warehouse: str | None = None) -> DataFrame:
     """History of loads before ``t`` (first load), merged with the integration as of ``t``."""
     from retail_marts.operators import scd
 
@@ -285,14 +328,34 @@ def snapshot_apply(spark: SparkSession, folder: str, t=None, run_ts=None) -> Dat
     run_ts = run_ts if run_ts is not None else t
     feeds = read_feeds(spark, folder)
     before = scd.first_load(integrate.integrate_store_date(feeds.before(t), run_ts))
-    now = integrate.integrate_store_date(feeds.up_to(t), run_ts)
-    return scd.apply(before, now)
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    now = _write(spark, integrate.integrate_store_date(feeds.up_to(t), run_ts), warehouse, "integration", "integrated")
+    _write(spark, scd.quarantined_rows(now), warehouse, "quarantine", "null_keys")
+    return _write(spark, scd.apply(before, now), warehouse, "snapshots", "merged")
+
+
+def snapshot_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    from retail_marts.operators import history
+
+    return _write(spark, history.snapshot_history(read_feeds(spark, folder)), warehouse, "snapshots", "history")
+
+
+def history_growth_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    from retail_marts.operators import history
+
+    return history.growth_by_load(read_feeds(spark, folder))
+
+
+def version_counts_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    from retail_marts.operators import history
+
+    return history_reports.version_counts_by_key(history.snapshot_history(read_feeds(spark, folder)))
 
 
-def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+def restated_sales(spark: SparkSession, folder: str) -> DataFrame:
     from retail_marts.operators import history
 
-    return history.snapshot_history(read_feeds(spark, folder))
+    return history_reports.restated_sales(history.snapshot_history(read_feeds(spark, folder)))
 
 
 def as_of_fact(spark: SparkSession, folder: str, t="2022-06-30 00:00:00") -> DataFrame:

@@ -7,11 +7,12 @@ per-file and per-date groups aggregate map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_marts.functions import ntz_micros
-from retail_marts.plans.staging import stage_fact
+from retail_marts.functions.columns import is_number
+from retail_marts.plans.staging import stage_department, stage_fact
 from retail_marts.sources.tables import Feeds
 
 
@@ -120,4 +121,65 @@ def unknown_update_keys(integrated: DataFrame, run_ts) -> DataFrame:
         F.when(F.col("store_insert_dts").isNull(), F.lit("store_missing")),
     )
     keyed = integrated.filter(F.col("unique_key").isNotNull() & (F.col("record_last_updated_ts") == run))
-    return keyed.select("unique_key", "store_id", "department_id", "date_id", missing.alias("missing"))
+    # A known update time can equal the run time; nothing is missing then.
+    return keyed.select("unique_key", "store_id", "department_id", "date_id", missing.alias("missing")).where("missing <> ''")
+
+
+def null_key_rows(feeds: Feeds) -> DataFrame:
+    """Store-weeks with usable conditions but no department sales; the history cannot hold them."""
+    weeks = stage_fact(feeds.store_week).groupBy("store_id", "fact_date").agg(
+        F.count("*").alias("condition_rows"), F.max("insert_dts").alias("last_insert_dts")
+    )
+    sold = feeds.department_week.select("store_id", F.col("department_date").alias("fact_date")).distinct()
+    return weeks.join(sold, ["store_id", "fact_date"], "left_anti")
+
+
+def sales_reconciliation(feeds: Feeds) -> DataFrame:
+    """Where each store's delivered department sales end up: in the fact, or why not.
+
+    Department rows are added up per store-week before they meet the conditions, so a
+    store with very many departments is one row per week in the join.
+    """
+    sales = stage_department(feeds.department_week).groupBy("store_id", F.col("date").alias("fact_date")).agg(
+        F.count("*").alias("rows"), F.sum("weekly_sales").alias("sales")
+    )
+    usable = is_number(F.col("temperature")) & is_number(F.col("fuel_price"))
+    weeks = feeds.store_week.groupBy("store_id", "fact_date").agg(F.max(usable).alias("usable"))
+    outcome = F.when(F.col("usable"), "in_fact").when(~F.col("usable"), "rejected_conditions").otherwise("no_conditions")
+    return sales.join(weeks, ["store_id", "fact_date"], "left").groupBy("store_id", outcome.alias("outcome")).agg(
+        F.sum("rows").alias("department_rows"), F.count("*").alias("weeks"), F.sum("sales").cast("decimal(28,2)").alias("sales")
+    )
+
+
+def _as_text(df: DataFrame, column: str) -> Column:
+    if df.schema[column].dataType.typeName() == "timestamp_ntz":
+        return F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.col(column).cast("string")
+
+
+def profile_loads(feeds: Feeds) -> DataFrame:
+    """Missing, distinct, least and greatest values of every column in every load of each feed.
+
+    Equal values are counted first, so a load is never gathered in one task.
+    """
+    found = None
+    for feed, df in feeds.by_feed().items():
+        columns = [c for c in df.columns if c != "insert_dts"]
+        is_text = {c: df.schema[c].dataType.typeName() == "string" for c in columns}
+        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(is_text[c]).alias("text"), _as_text(df, c).alias("value")) for c in columns))
+        values = df.select("insert_dts", F.explode(cells).alias("c")).groupBy("insert_dts", "c.column_name", "c.text", "c.value").count()
+        counts = values.groupBy("insert_dts", "column_name").agg(
+            F.sum("count").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("null_rows"),
+            F.coalesce(F.sum(F.when(F.col("text") & (F.trim("value") == "NA"), F.col("count"))), F.lit(0)).alias("na_rows"),
+            F.count("value").alias("distinct_values"),
+        )
+        ends = df.groupBy("insert_dts").agg(*(f(c).alias(f"{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max))))
+        pairs = F.array(*(
+            F.struct(F.lit(c).alias("column_name"), _as_text(ends, f"min_{c}").alias("min_value"), _as_text(ends, f"max_{c}").alias("max_value"))
+            for c in columns
+        ))
+        ends = ends.select("insert_dts", F.inline(pairs))
+        part = counts.join(ends, ["insert_dts", "column_name"]).select(F.lit(feed).alias("feed"), "*")
+        found = part if found is None else found.union(part)
+    return found

@@ -18,7 +18,7 @@ is NULL or missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions import composite_key, date_key, greatest_or_null, ts
@@ -45,19 +45,6 @@ def record_last_updated(f_u: Column, d_u: Column, s_u: Column, run_ts: Column) -
     return F.coalesce(greatest_or_null(f_u, d_u, s_u), run_ts)
 
 
-def _fact_side(fact: DataFrame) -> DataFrame:
-    return fact.select(
-        "store_id",
-        "fact_date",
-        *MEASURES,
-        F.col("is_holiday"),
-        F.col("insert_dts").alias("fact_insert_dts"),
-        F.col("update_dts").alias("fact_update_dts"),
-        F.col("source_file_name").alias("f_file"),
-        F.col("source_file_row_number").alias("f_row"),
-    )
-
-
 def _store_side(store: DataFrame) -> DataFrame:
     return store.select(
         "store_id",
@@ -69,34 +56,6 @@ def _store_side(store: DataFrame) -> DataFrame:
     )
 
 
-def _finish(joined: DataFrame, run_ts: Column) -> DataFrame:
-    """Derived keys and last-updated time over one joined candidate per row."""
-    s_u = F.when(F.col("_store_found").isNotNull(), F.col("store_update_dts"))
-    return joined.select(
-        "store_id",
-        "department_id",
-        date_key(F.col("fact_date")).alias("date_id"),
-        composite_key(F.col("store_id"), F.col("department_id"), date_key(F.col("fact_date"))).alias("unique_key"),
-        "fact_date",
-        "weekly_sales",
-        "store_type",
-        "store_size",
-        "temperature",
-        "fuel_price",
-        "cpi",
-        F.coalesce(F.col("unemployment"), F.lit(0.0)).alias("unemployment"),
-        "markdown1", "markdown2", "markdown3", "markdown4", "markdown5",
-        "is_holiday",
-        "fact_insert_dts", "fact_update_dts",
-        "dept_insert_dts", "dept_update_dts",
-        "store_insert_dts", "store_update_dts",
-        F.when(F.col("_store_found").isNull(), run_ts)
-        .otherwise(record_last_updated(F.col("fact_update_dts"), F.col("dept_update_dts"), s_u, run_ts))
-        .alias("record_last_updated_ts"),
-        "f_file", "f_row",
-    )
-
-
 def integrate_store_date(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Store-week rows joined with the same store's department rows of the same week.
 
@@ -115,38 +74,17 @@ def integrate_store_date(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 def integrate_staged(fact: DataFrame, department: DataFrame, store: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """:func:`integrate_store_date` over already staged tables.
 
-    The join and the pick share one shuffle: the join is hash-partitioned by
-    (store_id, fact_date) and the pick is windowed by (store_id, fact_date,
-    department_id), which that partitioning already satisfies.
+    The store-week rows are reduced to two per week (see :func:`_fact_summary`), so
+    each department row is joined once and no pick among candidates is left: a hub
+    store's week can be spread over any number of tasks.
     """
-    run = ts(run_ts)
-    f = _fact_side(fact)
+    update = F.col("update_dts")
+    row = F.struct("update_dts", "insert_dts", "weekly_sales")
     dept = department.select(
-        "store_id",
-        "department_id",
-        F.col("date").alias("fact_date"),
-        "weekly_sales",
-        F.col("insert_dts").alias("dept_insert_dts"),
-        F.col("update_dts").alias("dept_update_dts"),
-    )
-    # The department side is the large one: never broadcast it (a left join
-    # could only build on it); merge-join on (store, week) instead, which reuses
-    # the staging partitioning.  Stores are one row per store: broadcast after a size check.
-    joined = f.join(dept.hint("merge"), ["store_id", "fact_date"], "left").join(
-        broadcast_checked(_store_side(store)), "store_id", "left"
-    )
-    cand = _finish(joined, run)
-    w = Window.partitionBy("store_id", "fact_date", "department_id").orderBy(
-        F.col("record_last_updated_ts").desc_nulls_last(),
-        F.col("fact_update_dts").desc_nulls_first(),
-        F.col("f_file").desc_nulls_last(),
-        F.col("f_row").desc_nulls_last(),
-    )
-    return (
-        cand.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select(*INTEGRATED_COLUMNS)
+        "store_id", F.col("date").alias("fact_date"), "department_id",
+        F.when(update.isNull(), row).alias("dn"), F.when(update.isNotNull(), row).alias("dv"),
     )
+    return _paired(_fact_summary(fact), dept, store, ["store_id", "fact_date"], run_ts)
 
 
 def _best(cond: Column, order: list[Column], payload: list[Column]) -> Column:
@@ -175,26 +113,34 @@ def integrate_store_grain(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     small summaries and its output is the result itself; the product of raw
     fact and department rows per store is never built.
     """
-    run = ts(run_ts)
-    fact = stage_fact(feeds.store_week)
-    f_order = [F.col("update_dts"), F.col("source_file_name"), F.col("source_file_row_number")]
-    f_payload = [F.col("insert_dts"), F.col("is_holiday"), *[F.col(m) for m in MEASURES]]
-    f_sum = fact.groupBy("store_id", "fact_date").agg(
-        _best(F.col("update_dts").isNull(), f_order, f_payload).alias("fn"),
-        _best(F.col("update_dts").isNotNull(), f_order, f_payload).alias("fv"),
-    )
-    dept = stage_department(feeds.department_week, ("store_id", "department_id"))
+    dept = stage_department(feeds.department_week)
     d_order = [F.col("update_dts"), F.col("date"), F.col("source_file_name"), F.col("source_file_row_number"),
                F.col("weekly_sales")]
     d_sum = dept.groupBy("store_id", "department_id").agg(
         _best(F.col("update_dts").isNull(), d_order, [F.col("insert_dts")]).alias("dn"),
         _best(F.col("update_dts").isNotNull(), d_order, [F.col("insert_dts")]).alias("dv"),
     )
-    f_store = f_sum.join(broadcast_checked(_store_side(stage_store(feeds.store_master))), "store_id", "left")
-    # Inner join plus the stores without departments, rather than one left
-    # join, so adaptive execution may split a hub store's partition on either side.
-    paired = f_store.join(d_sum, "store_id", "inner")
-    lonely = f_store.join(d_sum.select("store_id").distinct(), "store_id", "left_anti").select(
+    return _paired(_fact_summary(stage_fact(feeds.store_week)), d_sum, stage_store(feeds.store_master), ["store_id"], run_ts)
+
+
+def _fact_summary(fact: DataFrame) -> DataFrame:
+    """Per store-week its latest row without an update time (``fn``) and its latest with one (``fv``)."""
+    order = [F.col("update_dts"), F.col("source_file_name"), F.col("source_file_row_number")]
+    payload = [F.col("insert_dts"), F.col("is_holiday"), *[F.col(m) for m in MEASURES]]
+    return fact.groupBy("store_id", "fact_date").agg(
+        _best(F.col("update_dts").isNull(), order, payload).alias("fn"),
+        _best(F.col("update_dts").isNotNull(), order, payload).alias("fv"),
+    )
+
+
+def _paired(f_sum: DataFrame, d_sum: DataFrame, store: DataFrame, on: list[str], run_ts) -> DataFrame:
+    """Every store-week with the department rows that match it on ``on``, and the winning pair of rows."""
+    run = ts(run_ts)
+    f_store = f_sum.join(broadcast_checked(_store_side(store)), "store_id", "left")
+    # Inner join plus the weeks without departments, rather than one left join, so the
+    # summary can be broadcast if it is small, and a hub store's partition split if not.
+    paired = d_sum.join(broadcast_checked(f_store), on)
+    lonely = f_store.join(d_sum.select(*on).distinct(), on, "left_anti").select(
         *f_store.columns, F.lit(None).cast("bigint").alias("department_id"),
         F.lit(None).cast(d_sum.schema["dn"].dataType).alias("dn"),
         F.lit(None).cast(d_sum.schema["dv"].dataType).alias("dv"),

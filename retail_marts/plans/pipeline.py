@@ -5,7 +5,7 @@ Each layer is written to its own namespace (a folder) below ``warehouse``::
     staging/       store, department, fact            (overwritten each run)
     quarantine/    fact_rejects, null_keys            (overwritten each run)
     integration/   integrated                         (overwritten each run)
-    snapshots/     history/run=<stamp>/  one folder per committed run
+    snapshots/     history/run=<number>-<stamp>/  one folder per committed run
                    log/                  append-only list of committed runs
     gold/          date_dim, store_dim, fact          (overwritten each run)
     quality/       report                             (overwritten each run)
@@ -13,11 +13,12 @@ Each layer is written to its own namespace (a folder) below ``warehouse``::
 Every layer is read back from storage before the next one uses it, which cuts
 the lineage and lets a lost executor recompute from stored files only.
 
-Restarts.  A run is identified by its run time.  The snapshot of a run is
-written to a folder of its own and only then recorded in the log, so a run
-stopped before the log entry rewrites the same folder from the same inputs,
-and a run stopped after it reuses the committed snapshot instead of merging
-twice.  The other layers are deterministic rebuilds from their inputs.
+Restarts.  Every run merges the integrated rows into the last committed
+snapshot, writes the result to a folder of its own and only then records it in
+the log.  A run stopped before the log entry rewrites the same folder from the
+same inputs.  Merging the same rows again with the same run time opens no
+version, so a repeated run changes nothing, while rows that have arrived since
+are merged.  The other layers are deterministic rebuilds from their inputs.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def _stamp(run_ts) -> str:
     return t.strftime("%Y-%m-%d-%H-%M-%S-%f")
 
 
-def _write(df: DataFrame, path: str, spark: SparkSession, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, spark: SparkSession, partition_by: list[str] | None = None) -> DataFrame:
+    """``df`` written over the table at ``path`` and read back."""
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -51,62 +53,62 @@ def _write(df: DataFrame, path: str, spark: SparkSession, partition_by: list[str
     return spark.read.parquet(path)
 
 
-def _committed_runs(spark: SparkSession, log_path: str) -> DataFrame | None:
+def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(log_path)
+        return spark.read.parquet(path)
     except AnalysisException:
-        # No log folder yet means no run has been committed.
+        # No such folder yet: no run has come so far.
         return None
 
 
 def run_marts(spark: SparkSession, feeds: Feeds, warehouse: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Run every layer for one run time and return the quality report rows."""
+    """Run every layer over the rows loaded up to ``run_ts`` and return the quality report rows."""
+    feeds = feeds.up_to(run_ts)
+
     def p(*parts: str) -> str:
         return os.path.join(warehouse, *parts)
 
     stamp = _stamp(run_ts)
 
     # Staging, with rejected store-week rows quarantined.
-    store = _write(staging.stage_store(feeds.store_master), p("staging", "store"), spark)
-    dept = _write(staging.stage_department(feeds.department_week), p("staging", "department"), spark)
-    fact = _write(staging.stage_fact(feeds.store_week), p("staging", "fact"), spark)
-    _write(staging.reject_fact_rows(feeds.store_week), p("quarantine", "fact_rejects"), spark)
+    store = write_table(staging.stage_store(feeds.store_master), p("staging", "store"), spark)
+    dept = write_table(staging.stage_department(feeds.department_week), p("staging", "department"), spark)
+    fact = write_table(staging.stage_fact(feeds.store_week), p("staging", "fact"), spark)
+    write_table(staging.reject_fact_rows(feeds.store_week), p("quarantine", "fact_rejects"), spark)
 
     # Integration; rows without a department cannot be versioned and are quarantined.
-    integrated = _write(integrate_staged(fact, dept, store, run_ts), p("integration", "integrated"), spark)
-    _write(scd.quarantined_rows(integrated), p("quarantine", "null_keys"), spark)
+    integrated = write_table(integrate_staged(fact, dept, store, run_ts), p("integration", "integrated"), spark)
+    write_table(scd.quarantined_rows(integrated), p("quarantine", "null_keys"), spark)
 
     # Snapshot: first load, or a merge into the latest committed run.
     log_path = p("snapshots", "log")
-    this_run = p("snapshots", "history", f"run={stamp}")
-    log = _committed_runs(spark, log_path)
-    done = log is not None and log.filter(F.col("stamp") == stamp).limit(1).count() > 0
-    if not done:
-        prev = None
-        if log is not None:
-            last = log.filter(F.col("stamp") < stamp).agg(F.max("stamp")).first()[0]
-            later = log.filter(F.col("stamp") > stamp).limit(1).count()
-            if later:
-                raise ValueError(f"a later run than {stamp} is already committed; runs must move forward")
-            prev = last
-        if prev is None:
-            history = scd.first_load(integrated)
-        else:
-            history = scd.apply(spark.read.parquet(p("snapshots", "history", f"run={prev}")), integrated)
-        history.write.mode("overwrite").parquet(this_run)
-        spark.createDataFrame([(stamp, this_run)], "stamp string, path string").write.mode("append").parquet(log_path)
+    log = _table_or_none(spark, log_path)
+    last = None if log is None else log.orderBy(F.desc("number")).first()
+    if last and last.stamp > stamp:
+        raise ValueError(f"a later run than {stamp} is already committed; runs must move forward")
+    number = last.number + 1 if last else 1
+    this_run = p("snapshots", "history", f"run={number:06d}-{stamp}")
+    history = scd.apply(spark.read.parquet(last.path), integrated) if last else scd.first_load(integrated)
+    history.write.mode("overwrite").parquet(this_run)
+    row = [(number, stamp, this_run)]
+    spark.createDataFrame(row, "number long, stamp string, path string").coalesce(1).write.mode("append").parquet(log_path)
     history = spark.read.parquet(this_run)
 
     # Gold marts.
-    date_dim = _write(marts_mod.build_date_dim(integrated, run_ts), p("gold", "date_dim"), spark)
-    store_dim = _write(marts_mod.build_store_dim(integrated, run_ts), p("gold", "store_dim"), spark)
+    date_dim = write_table(marts_mod.build_date_dim(integrated, run_ts), p("gold", "date_dim"), spark)
+    store_dim = write_table(marts_mod.build_store_dim(integrated, run_ts), p("gold", "store_dim"), spark)
     fact_tbl = marts_mod.build_fact_table(history).withColumn("is_current", F.col("vrsn_end_date").isNull())
-    _write(fact_tbl, p("gold", "fact"), spark, ["is_current"])
+    write_table(fact_tbl, p("gold", "fact"), spark, ["is_current"])
     fact_tbl = marts_mod.read_marts(spark, p("gold")).fact.drop("is_current")
 
     # Quality checks run before any report reads the marts.
     report = quality.mart_quality_report(fact_tbl, date_dim, store_dim)
-    return _write(report.coalesce(1), p("quality", "report"), spark)
+    return write_table(report.coalesce(1), p("quality", "report"), spark)
+
+
+def has_gold(spark: SparkSession, warehouse: str) -> bool:
+    """Whether a run has written its marts and finished its checks."""
+    return _table_or_none(spark, os.path.join(warehouse, "quality", "report")) is not None
 
 
 def read_gold(spark: SparkSession, warehouse: str) -> marts_mod.Marts:
@@ -114,4 +116,4 @@ def read_gold(spark: SparkSession, warehouse: str) -> marts_mod.Marts:
     return marts_mod.read_marts(spark, os.path.join(warehouse, "gold"))
 
 
-__all__ = ["run_marts", "read_gold", "ts"]
+__all__ = ["has_gold", "read_gold", "run_marts", "ts", "write_table"]

@@ -55,10 +55,15 @@ def fact_with_dates(marts: Marts) -> DataFrame:
     return marts.current_fact().join(date_rows(marts, "store_date", "is_holiday"), "date_id")
 
 
-def fact_with_stores(marts: Marts) -> DataFrame:
-    """Current fact rows with their store-dimension row; NULL departments drop out."""
-    return marts.current_fact().join(
-        marts.store_dim.select("store_id", "department_id", "store_type"), ["store_id", "department_id"]
+def sales_with_stores(marts: Marts) -> DataFrame:
+    """Sales per store and department with their store-dimension row; NULL departments drop out.
+
+    Summed before the join, so that it moves one row per department and not one per week.
+    """
+    sales = marts.current_fact().groupBy("store_id", "department_id").agg(F.sum("store_weekly_sales").alias("sales"))
+    return sales.join(
+        marts.store_dim.select("store_id", "department_id", "store_type", F.col("store_size").alias("dim_size")),
+        ["store_id", "department_id"],
     )
 
 
@@ -106,8 +111,7 @@ def calendar_rollup(marts: Marts) -> DataFrame:
 # -- store type, size, holiday ----------------------------------------------
 
 def sales_by_type_store(marts: Marts) -> DataFrame:
-    fs = fact_with_stores(marts)
-    return fs.groupBy("store_type", "store_id").agg(_sales_sum().alias("sales"))
+    return sales_with_stores(marts).groupBy("store_type", "store_id").agg(_sales_sum("sales").alias("sales"))
 
 
 def sales_by_type(marts: Marts, store_type: str | None = "All") -> DataFrame:
@@ -125,14 +129,18 @@ def store_count_by_type(marts: Marts) -> DataFrame:
 
 def sales_by_type_month(marts: Marts) -> DataFrame:
     """Twelve rows, Jan..Dec, one sales column per store type A, B, C."""
-    fs = fact_with_stores(marts).join(date_rows(marts, "store_date"), "date_id")
+    fd = marts.current_fact().join(date_rows(marts, "store_date"), "date_id")
+    monthly = fd.groupBy("store_id", "department_id", F.month("store_date").alias("month")).agg(
+        F.sum("store_weekly_sales").alias("sales")
+    )
+    types = marts.store_dim.select("store_id", "department_id", "store_type").filter(F.col("store_type").isin(STORE_TYPES))
     wide = (
-        fs.filter(F.col("store_type").isin(STORE_TYPES))
-        .groupBy(F.month("store_date").alias("month"))
+        monthly.join(types, ["store_id", "department_id"])
+        .groupBy("month")
         .pivot("store_type", STORE_TYPES)
-        .agg(_sales_sum())
+        .agg(_sales_sum("sales"))
     )
-    months = fs.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    months = fd.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
     return months.join(wide, "month", "left").select(
         "month",
         month_name(F.col("month")).alias("month_name"),
@@ -205,6 +213,16 @@ def sales_grand_total(marts: Marts) -> DataFrame:
     return marts.current_fact().agg(_sum_zero("store_weekly_sales").cast(SALES_TYPE).alias("total_sales"))
 
 
+def _with_total(rows: DataFrame, key: str, sums: list[str]) -> DataFrame:
+    """Sums per ``key`` plus one row of totals, also when ``rows`` is empty."""
+    added = [_sum_zero(c).cast("double").alias(c) for c in sums]
+    groups = rows.groupBy(key).agg(*added).select(key, F.lit(False).alias("is_total"), *sums)
+    total = rows.agg(*added).select(
+        F.lit(None).cast(rows.schema[key].dataType).alias(key), F.lit(True).alias("is_total"), *sums
+    )
+    return groups.union(total)
+
+
 # -- fuel -------------------------------------------------------------------
 
 def fuel_by_store_year(marts: Marts) -> DataFrame:
@@ -226,11 +244,17 @@ def fuel_by_store_year_per_store_date(marts: Marts) -> DataFrame:
 def fuel_matrix(marts: Marts) -> DataFrame:
     """Store x year cells with row totals, column totals and the corner, in long form."""
     cells = fuel_by_store_year(marts)
-    totals = cells.groupingSets([["store_id"], ["year"], []], "store_id", "year").agg(
+    sides = cells.groupingSets([["store_id"], ["year"]], "store_id", "year").agg(
         _sum_zero("fuel_price_sum").alias("fuel_price_sum"),
         F.grouping("store_id").alias("_gs"),
         F.grouping("year").alias("_gy"),
     )
+    # Grouping sets give no corner row for an empty fact; a global aggregate does.
+    corner = cells.agg(_sum_zero("fuel_price_sum").alias("fuel_price_sum")).select(
+        F.lit(None).cast("bigint").alias("store_id"), F.lit(None).cast("int").alias("year"),
+        "fuel_price_sum", F.lit(1).alias("_gs"), F.lit(1).alias("_gy"),
+    )
+    totals = sides.unionByName(corner)
     return cells.select(
         "store_id", "year", F.lit(False).alias("store_total"), F.lit(False).alias("year_total"), "fuel_price_sum"
     ).unionByName(
@@ -245,13 +269,7 @@ def fuel_matrix(marts: Marts) -> DataFrame:
 
 
 def fuel_by_year(marts: Marts) -> DataFrame:
-    cells = fuel_by_store_year(marts)
-    g = cells.rollup("year").agg(_sum_zero("fuel_price_sum").alias("fuel_price_sum"), F.grouping("year").alias("_g"))
-    return g.select(
-        F.when(F.col("_g") == 0, F.col("year")).alias("year"),
-        (F.col("_g") == 1).alias("is_total"),
-        F.col("fuel_price_sum").cast("double").alias("fuel_price_sum"),
-    )
+    return _with_total(fuel_by_store_year(marts), "year", ["fuel_price_sum"])
 
 
 # -- markdowns --------------------------------------------------------------
@@ -294,14 +312,7 @@ def markdown_by_store(marts: Marts, year: int | str | None = "All") -> DataFrame
     rows = markdown_by_store_year(marts)
     if not _is_all(year):
         rows = rows.filter(F.col("year") == F.lit(int(year)))
-    g = rows.rollup("store_id").agg(
-        *[_sum_zero(f"{m}_sales").alias(f"{m}_sales") for m in MARKDOWNS], F.grouping("store_id").alias("_g")
-    )
-    return g.select(
-        F.when(F.col("_g") == 0, F.col("store_id")).alias("store_id"),
-        (F.col("_g") == 1).alias("is_total"),
-        *[F.col(f"{m}_sales").cast("double").alias(f"{m}_sales") for m in MARKDOWNS],
-    )
+    return _with_total(rows, "store_id", [f"{m}_sales" for m in MARKDOWNS])
 
 
 def markdown_by_year(marts: Marts) -> DataFrame:
@@ -313,14 +324,10 @@ def markdown_by_year(marts: Marts) -> DataFrame:
 
 def store_sales_rank(marts: Marts) -> DataFrame:
     """Per store: type, size, total sales and position within its type by sales."""
-    fs = marts.current_fact().join(
-        marts.store_dim.select("store_id", "department_id", "store_type", F.col("store_size").alias("dim_size")),
-        ["store_id", "department_id"],
-    )
-    per_store = fs.groupBy("store_id").agg(
+    per_store = sales_with_stores(marts).groupBy("store_id").agg(
         F.max("store_type").alias("store_type"),
         F.max("dim_size").alias("store_size"),
-        _sum_zero("store_weekly_sales").cast(SALES_TYPE).alias("sales"),
+        _sum_zero("sales").cast(SALES_TYPE).alias("sales"),
     )
     ranked = position_within(per_store, ["store_type"], [F.col("sales").desc(), F.col("store_id").asc()], "type_rank")
     return ranked.select("store_id", "store_type", "store_size", "sales", "type_rank")
@@ -350,3 +357,16 @@ def sales_labels(marts: Marts) -> DataFrame:
         scaled_label(F.col("sales"), "MK").alias("label_mk"),
         scaled_label(F.col("sales"), "comma").alias("label_comma"),
     )
+
+
+def comparable_store_sales(marts: Marts) -> DataFrame:
+    """Monthly sales against 52 weeks earlier, over the stores that traded on both dates."""
+    traded = marts.current_fact().where("store_weekly_sales is not null").groupBy("store_id", "date_id").agg(
+        F.sum("store_weekly_sales").alias("sales")
+    )
+    traded = traded.withColumn("date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+    before = traded.select("store_id", F.date_add("date", 364).alias("date"), F.col("sales").alias("prior_sales"))
+    months = traded.join(before, ["store_id", "date"]).groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.countDistinct("store_id").alias("stores"), _sales_sum("sales").alias("sales"), _sales_sum("prior_sales").alias("prior_sales")
+    )
+    return months.withColumn("growth", F.try_divide(F.col("sales").cast("double"), F.col("prior_sales").cast("double")) - 1)

@@ -30,17 +30,13 @@ def stage_store(store_master: DataFrame) -> DataFrame:
     )
 
 
-def stage_department(department_week: DataFrame, cluster_by: tuple[str, ...] = ("store_id", "department_date")) -> DataFrame:
+def stage_department(department_week: DataFrame) -> DataFrame:
     """Latest version per (store, department, week).
 
-    Rows are hash-partitioned by ``cluster_by`` (a subset of the key) before
-    the pick, so the next step keyed the same way reuses the shuffle: the
-    integration joins on (store, week), the store-grain summary groups by
-    (store, department).  A hub store with thousands of departments still
-    spreads over its weeks or departments.
+    Each task keeps its own latest rows before the shuffle on the full key, so a hub
+    store with thousands of departments spreads over all tasks.
     """
-    clustered = department_week.repartition(*cluster_by)
-    latest = latest_by(clustered, ["store_id", "department_id", "department_date"], latest_order())
+    latest = latest_by(department_week, ["store_id", "department_id", "department_date"], latest_order())
     return latest.select(
         "store_id",
         "department_id",

@@ -48,6 +48,12 @@ class Feeds:
     def by_feed(self) -> dict[str, DataFrame]:
         return {"department": self.department_week, "fact": self.store_week, "stores": self.store_master}
 
+    def with_late(self, department_week: DataFrame, store_week: DataFrame) -> "Feeds":
+        """The feeds with the rows of a later delivery appended."""
+        return Feeds(
+            self.department_week.unionByName(department_week), self.store_week.unionByName(store_week), self.store_master
+        )
+
     def up_to(self, t) -> "Feeds":
         """The feeds as they stood after the load at time ``t`` (insert_dts <= t)."""
         from retail_marts.functions import ts
@@ -79,5 +85,13 @@ def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     )
 
 
+def read_feeds_with_late(spark: SparkSession, folder: str) -> Feeds:
+    """The three feeds with the later delivery of department sales and store conditions."""
+    return read_feeds(spark, folder).with_late(
+        read_table(spark, folder, "late_department_week", DEPARTMENT_COLUMNS),
+        read_table(spark, folder, "late_store_week", FACT_COLUMNS),
+    )
+
+
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landed_files", LANDED_COLUMNS)
