@@ -394,6 +394,21 @@ def run_marts(spark: SparkSession, folder: str, warehouse: str | None = None, ru
     return pipeline.run_marts(spark, read_feeds(spark, folder), warehouse, run_ts)
 
 
+def load_and_run(spark: SparkSession, delivered: str, bronze: str, warehouse: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Append newly delivered CSV files to the bronze tables, then run the marts on all of bronze.
+
+    Returns the quality report.  Files loaded before are skipped, so a repeated run with
+    nothing new changes nothing.
+    """
+    from retail_marts.plans import pipeline
+    from retail_marts.sources import csv_files
+
+    for feed, table in csv_files.BRONZE_TABLES.items():
+        target, rejects = (os.path.join(bronze, *p) for p in ((f"{table}.parquet",), ("rejects", feed)))
+        csv_files.append_new_files(spark, delivered, feed, target, rejects, run_ts)
+    return pipeline.run_marts(spark, read_feeds(spark, bronze), warehouse, run_ts)
+
+
 def unknown_update_keys(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Keys re-versioned at every run because one of their update times is unknown."""
     return feed_checks.unknown_update_keys(integrate.integrate_store_date(read_feeds(spark, folder), run_ts), run_ts)

@@ -100,6 +100,9 @@ def test_ingest_stream_loads_each_file_once_across_restarts(spark, workdir):
     assert got == [("department", "department_2021-01-09-02-00-00.csv", 5),
                    ("department", "department_2021-01-16-02-00-00.csv", 3)]
     assert ingest.read_bronze(spark, bronze, "department").count() == 8
+    # A stream with a new checkpoint reads the files again but leaves the earlier rows in place.
+    ingest.run_ingest_once(spark, landing, bronze, f"{ckpt}-new")
+    assert ingest.read_bronze(spark, bronze, "department").count() == 16
 
 
 def test_latest_stream_ignores_late_rows(spark, workdir):
@@ -143,3 +146,31 @@ def test_manifest_is_appended_per_run(spark, workdir):
     write_manifest(route_landed_files(df), path)
     got = sorted((r.file_name, r.status) for r in spark.read.parquet(path).collect())
     assert got == [("notes.csv", "skipped"), ("notes.csv", "skipped"), ("stores.csv", "routed"), ("stores.csv", "routed")]
+
+
+def test_delivered_files_reach_the_marts(spark, workdir):
+    """Two deliveries of made-up files: the second restates a key and repeats a file."""
+    from retail_marts import jobs
+    from retail_marts.plans import pipeline
+
+    delivered, bronze, warehouse = (os.path.join(workdir, d) for d in ("delivered", "bronze", "warehouse"))
+    os.makedirs(delivered)
+
+    def deliver(name, header, *lines):
+        with open(os.path.join(delivered, name), "w", encoding="utf-8") as file:
+            file.write("\n".join([header, *lines]) + "\n")
+
+    sales = "store_id,department_id,department_date,weekly_sales,is_holiday,update_dts"
+    deliver("stores_1.csv", "store_id,store_type,store_size,update_dts", "1,a,100,2022-01-01 00:00:00")
+    deliver("fact_1.csv", "store_id,fact_date,temperature,fuel_price,markdown1,markdown2,markdown3,markdown4,markdown5,cpi,unemployment,is_holiday,update_dts",
+            "1,2022-01-07,40.5,2.5,NA,NA,NA,NA,NA,200.1,5.5,false,2022-01-08 00:00:00")
+    deliver("department_1.csv", sales, "1,1,2022-01-07,10.00,false,2022-01-08 00:00:00", "1,2,2022-01-07,20.00,false,2022-01-08 00:00:00", "no,line")
+    jobs.load_and_run(spark, delivered, bronze, warehouse)
+    deliver("department_2.csv", sales, "1,1,2022-01-07,11.50,false,2022-02-01 00:00:00")
+    for _ in range(2):  # the repeated run finds nothing new
+        report = jobs.load_and_run(spark, delivered, bronze, warehouse, "2030-02-01 00:00:00")
+    fact = pipeline.read_gold(spark, warehouse).fact
+    found = sorted((r.department_id, float(r.store_weekly_sales), r.vrsn_end_date is None) for r in fact.collect())
+    assert found == [(1, 10.0, False), (1, 11.5, True), (2, 20.0, True)]
+    assert spark.read.parquet(os.path.join(bronze, "rejects", "department")).count() == 1
+    assert report.where("not passed").count() == 0
