@@ -216,6 +216,12 @@ def comparable_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.comparable_store_sales(_marts(spark, folder))
 
 
+def forecast_department_sales(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    from retail_marts.plans import forecast
+
+    return forecast.forecast_department_sales(_marts(spark, folder), cutoff)
+
+
 def run_reports(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Write all reports from the gold tables in ``warehouse``; the marts are built only if it has none."""
     from retail_marts.plans import pipeline, report_run
