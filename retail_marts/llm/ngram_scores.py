@@ -32,7 +32,7 @@ def _pack(values: np.ndarray) -> bytes:
 
 def _unpack(data: bytes) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), np.uint8) if size else np.zeros(0, np.uint8)
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd"), np.uint8)
     return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
 
 
@@ -52,18 +52,19 @@ def ngrams(texts: pa.Array, order: int, bits: int) -> tuple[list[np.ndarray], np
 
 
 def _send(order: int, bits: int, tables: int):
-    edges = np.array([(i << bits) // tables for i in range(1, tables)], np.uint64)
+    width = np.uint64(-(-(1 << bits) // tables))
 
     def run(chunk: pa.Table) -> pa.Table:
         grams, _, place = ngrams(chunk["text"].combine_chunks(), order, bits)
         keys, counts = np.unique(np.concatenate([g[place >= k] for k, g in enumerate(grams)]), return_counts=True)
-        cuts = np.searchsorted(keys, edges)
-        gaps = [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)]
+        # Tables that none of the n-grams belong to get no row, however many tables there are.
+        parts, starts = np.unique(keys // width, return_index=True)
+        cuts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
         return pa.table({
-            "chunk": pa.array(np.full(tables, chunk["chunk"][0].as_py())),
-            "part": pa.array(np.arange(tables)),
-            "keys": pa.array(gaps, pa.binary()),
-            "counts": pa.array([_pack(part) for part in np.split(counts, cuts)], pa.binary()),
+            "chunk": pa.array(np.full(len(parts), chunk["chunk"][0].as_py())),
+            "part": pa.array(parts.astype(np.int64)),
+            "keys": pa.array([_pack(np.diff(keys[cut], prepend=np.uint64(0))) for cut in cuts], pa.binary()),
+            "counts": pa.array([_pack(counts[cut]) for cut in cuts], pa.binary()),
         })
 
     return run
@@ -73,7 +74,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
     counts = np.concatenate([_unpack(c) for c in table["counts"].to_pylist()])
     _, entry = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(entry, counts).astype(np.uint64)[entry] if len(entry) else counts
+    totals = np.bincount(entry, counts).astype(np.uint64)[entry]
     back = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
     return pa.table({"chunk": table["chunk"], "part": table["part"], "totals": pa.array([_pack(b) for b in back], pa.binary())})
 
