@@ -1,18 +1,21 @@
-"""A tiny append-only log of committed micro-batch outputs.
+"""A small append-only log of committed micro-batch outputs.
 
 Each micro-batch writes its output to a folder named by its batch id and only
-then appends its id to the log.  Readers take the greatest committed id.  A
-batch replayed after a failure rewrites its own folder from the same input
-and appends the same id again, which readers treat as one.
+then appends its commit to the log.  An output can build on that of an earlier
+batch, its base, so that it need not repeat what is stored there.  A batch
+replayed after a failure starts from the commits before it, rewrites its own
+folder and appends an equal commit again, which readers treat as one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Row, SparkSession
+
+COMMIT = "batch_id long, base long, merged_to timestamp_ntz"
 
 
 def log_path(root: str) -> str:
@@ -23,16 +26,25 @@ def version_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"v={batch_id:012d}")
 
 
-def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Greatest committed batch id (optionally below ``before``), or None."""
+def commits(spark: SparkSession, root: str, before: int | None = None) -> dict[int, Row]:
+    """Commits by ascending batch id, one small row each, optionally only those below ``before``."""
     try:
-        log = spark.read.parquet(log_path(root))
+        log = spark.read.schema(COMMIT).parquet(log_path(root)).collect()
     except AnalysisException:
-        return None
-    if before is not None:
-        log = log.filter(F.col("batch_id") < before)
-    return log.agg(F.max("batch_id")).first()[0]
+        return {}
+    return {r.batch_id: r for r in sorted(log, key=lambda r: r.batch_id) if before is None or r.batch_id < before}
+
+
+def chain(found: dict[int, Row]) -> list[Row]:
+    """The last commit, its base, the base of that one, and so on."""
+    links = []
+    at = max(found, default=None)
+    while at is not None:
+        links.append(found[at])
+        at = found[at].base
+    return links
 
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log_path(root))
+def commit(spark: SparkSession, root: str, batch_id: int, base: int | None, merged_to: dt.datetime | None = None) -> None:
+    """Record that the output of ``batch_id`` is complete, given that of ``base``, up to load time ``merged_to``."""
+    spark.createDataFrame([(batch_id, base, merged_to)], COMMIT).coalesce(1).write.mode("append").parquet(log_path(root))

@@ -1,11 +1,12 @@
 """Keep the latest version of each department row as rows stream in.
 
-The kept table is versioned: micro-batch ``b`` merges its rows into the last
-committed version and writes version ``b``, then commits it
-(:mod:`retail_marts.streaming.commit_log`).  The merge is the latest-row rule
-of staging, which is a maximum under one ordering: merging a row that is
-already in does nothing, so a replayed batch produces the same version, and
-rows that arrive late (an older update time) lose to the row already held.
+Each micro-batch stores the latest row per key among its own rows and commits
+them (:mod:`retail_marts.streaming.commit_log`); every ``MERGE_EVERY``-th one
+merges all that is held into one new table.  So a micro-batch costs what its
+rows cost, and readers take the latest row per key from a few folders at most.
+The rule is that of staging, a maximum under one ordering: merging a row that
+is already in does nothing, so a replayed batch changes nothing, and rows that
+arrive late (an older update time) lose to the row already held.
 """
 
 from __future__ import annotations
@@ -22,25 +23,26 @@ from retail_marts.streaming import commit_log
 KEY = ["store_id", "department_id", "department_date"]
 
 
-def merge_latest(held: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Latest row per key among the held rows and the new ones."""
-    new = rows.select(*DEPARTMENT_COLUMNS)
-    both = new if held is None else held.select(*DEPARTMENT_COLUMNS).unionByName(new)
-    return latest_by(both, KEY, latest_order())
+MERGE_EVERY = 16
 
 
 def read_latest_raw(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    b = commit_log.last_committed(spark, state_dir, before)
-    return None if b is None else spark.read.parquet(commit_log.version_path(state_dir, b))
+    """The committed rows, among them the latest of every key; None before the first commit."""
+    held = [c.batch_id for c in commit_log.chain(commit_log.commits(spark, state_dir, before))]
+    return spark.read.parquet(*(commit_log.version_path(state_dir, b) for b in held)) if held else None
 
 
 def _upsert(state_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        held = read_latest_raw(spark, state_dir, before=batch_id)
-        merged = merge_latest(held, batch)
-        merged.write.mode("overwrite").parquet(commit_log.version_path(state_dir, batch_id))
-        commit_log.commit(spark, state_dir, batch_id)
+        rows = batch.select(*DEPARTMENT_COLUMNS)
+        held = commit_log.chain(commit_log.commits(spark, state_dir, before=batch_id))
+        base = held[0].batch_id if held else None
+        if len(held) >= MERGE_EVERY:
+            rows = rows.unionByName(read_latest_raw(spark, state_dir, before=batch_id).select(*DEPARTMENT_COLUMNS))
+            base = None
+        latest_by(rows, KEY, latest_order()).write.mode("overwrite").parquet(commit_log.version_path(state_dir, batch_id))
+        commit_log.commit(spark, state_dir, batch_id, base)
 
     return apply
 

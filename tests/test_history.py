@@ -124,3 +124,31 @@ def test_snapshot_stream_on_small_feeds(spark, small, workdir):
         snapshot.start_snapshot_stream(src, state, ckpt).awaitTermination()
     got = snapshot.read_history(spark, state)
     assert rows(got.collect()) == rows(history.snapshot_history(read_feeds(spark, small)).collect())
+
+
+def test_snapshot_stream_takes_split_loads_and_a_stop_before_the_commit(spark, small, workdir, monkeypatch):
+    from retail_marts.streaming import commit_log, snapshot
+
+    feeds = read_feeds(spark, small).up_to("2021-04-30 00:00:00")
+    rows_df = snapshot.feed_rows(feeds).checkpoint()
+    loads = [r[0] for r in rows_df.select("insert_dts").distinct().orderBy("insert_dts").collect()]
+    watched, state, ckpt = (os.path.join(workdir, x) for x in ("arrivals", "state", "ckpt"))
+    third, late, n = len(loads) // 3, loads[len(loads) // 2], F.col("source_file_row_number")
+    held_back = (F.col("insert_dts") == late) & (n % 2 == 0)
+    groups = [
+        F.col("insert_dts") <= loads[third],
+        (F.col("insert_dts") > loads[third]) & ~held_back & (F.col("insert_dts") < loads[-2]),
+        held_back,  # the rest of a load, after later loads were merged
+        F.col("insert_dts") >= loads[-2],
+    ]
+    run = lambda: snapshot.start_snapshot_stream(spark.readStream.schema(rows_df.schema).parquet(watched), state, ckpt).awaitTermination()
+    for i, group in enumerate(groups):
+        rows_df.filter(group).coalesce(1).write.mode("append").parquet(watched)
+        if i == 2:
+            with monkeypatch.context() as stop:
+                stop.setattr(commit_log, "commit", lambda *_: 1 / 0)
+                with pytest.raises(Exception, match="ZeroDivisionError"):
+                    run()
+        run()
+    assert rows(snapshot.read_history(spark, state).collect()) == rows(history.snapshot_history(feeds).collect())
+    assert [c.base for c in commit_log.commits(spark, state).values()] == [None, 0, 0, 2]

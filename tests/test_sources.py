@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from retail_marts.sources import csv_files
@@ -105,7 +106,8 @@ def test_ingest_stream_loads_each_file_once_across_restarts(spark, workdir):
     assert ingest.read_bronze(spark, bronze, "department").count() == 16
 
 
-def test_latest_stream_ignores_late_rows(spark, workdir):
+@pytest.mark.parametrize("merge_every", [2, 16])
+def test_latest_stream_ignores_late_rows(spark, workdir, monkeypatch, merge_every):
     from retail_marts.sources.tables import DEPARTMENT_COLUMNS
 
     ddl = ("store_id bigint, department_id bigint, department_date date, weekly_sales decimal(18,2), is_holiday boolean, "
@@ -125,6 +127,7 @@ def test_latest_stream_ignores_late_rows(spark, workdir):
     ]
     src = os.path.join(workdir, "src")
     state, ckpt = os.path.join(workdir, "state"), os.path.join(workdir, "ckpt")
+    monkeypatch.setattr(latest, "MERGE_EVERY", merge_every)
     sales = []
     for rows in batches:
         spark.createDataFrame(rows, ddl).select(*DEPARTMENT_COLUMNS).write.mode("append").parquet(src)
