@@ -281,21 +281,15 @@ def orphan_store_ids(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The thirteen mart checks.
 
-    The integrated rows are checkpointed once; the three marts are cheap
-    projections of them, so the checks reread stored rows instead of
-    integrating the feeds again for every check.
+    The integrated rows are written once; the three marts are cheap projections of
+    them, so each check reads the few stored columns that it needs instead of
+    integrating the feeds again.
     """
-    from retail_marts.operators import scd
     from retail_marts.operators.quality import mart_quality_report
-    from retail_marts.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    integrated = integrate.integrate_store_date(read_feeds(spark, folder), run_ts).checkpoint()
-    return mart_quality_report(
-        marts_mod.build_fact_table(scd.first_load(integrated)),
-        marts_mod.build_date_dim(integrated, run_ts),
-        marts_mod.build_store_dim(integrated, run_ts),
-    )
+
+    integrated = _write(spark, integrate.integrate_store_date(read_feeds(spark, folder), run_ts), None, "integrated")
+    marts = marts_mod.marts_from_integrated(integrated, run_ts)
+    return mart_quality_report(marts.fact, marts.date_dim, marts.store_dim)
 
 
 # -- version history ----------------------------------------------------------
