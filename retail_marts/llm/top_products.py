@@ -28,7 +28,10 @@ def _in_range(query: np.ndarray, units: np.ndarray, cosine: float) -> np.ndarray
     """Unit vectors whose coordinate at the query's largest one allows the cosine."""
     at = np.abs(query).argmax()
     middle, width = cosine * query[at], np.sqrt(max(0.0, (1 - cosine**2) * (1 - query[at] ** 2)))
-    return np.flatnonzero(np.abs(units[:, at] - middle) <= width + 1e-9)
+    # A query closer to the axis than the cosine asks for also allows everything up to the axis itself.
+    low = -1.0 if -query[at] > cosine else middle - width
+    high = 1.0 if query[at] > cosine else middle + width
+    return np.flatnonzero((units[:, at] >= low - 1e-9) & (units[:, at] <= high + 1e-9))
 
 
 def best_products(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -34,6 +34,17 @@ def test_same_as_all_products(spark, monkeypatch, narrow):
     assert found == expected(rows, 5)
 
 
+def test_vectors_along_one_axis(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "BUCKET_ROWS", 4)
+    draw = np.random.default_rng(5)
+    rows = [(i, [100 * (-1) ** i, 0], True) for i in range(2)]
+    for i in range(2, 80):  # lengths fall slowly while directions vary around both ends of the axis
+        angle, length = draw.normal() * 0.6 + np.pi * (i % 2), 1000 - 2 * i
+        rows.append((i, [int(length * np.cos(angle)), int(length * np.sin(angle))], i % 5 == 0))
+    table = spark.createDataFrame(rows, "id long, vector array<long>, asks boolean")
+    assert {tuple(r) for r in top_products.search(table, 5).collect()} == expected(rows, 5)
+
+
 def test_no_queries_and_empty_table(spark):
     schema = "id long, vector array<long>, asks boolean"
     assert top_products.search(spark.createDataFrame([(1, [1], False)], schema), 5).count() == 0
