@@ -121,12 +121,12 @@ def learn(labelled: DataFrame) -> dict[str, str]:
     """A sample text for each language of ``labelled`` (doc_id, text, lang).
 
     Takes a piece of ``SAMPLE_CHARS`` characters from each of at most ``SAMPLE_ROWS``
-    texts per language, chosen by a hash of the text.
+    different texts per language, chosen by a hash of the text.
     """
     rows = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
     room = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     piece = F.substring("text", 1 + F.pmod(F.xxhash64("text"), room).cast("int"), F.lit(SAMPLE_CHARS))
-    rows = rows.select("lang", F.xxhash64("text", F.lit(5)).alias("draw"), F.lower(piece).alias("piece"))
+    rows = rows.select("lang", F.xxhash64("text", F.lit(5)).alias("draw"), F.lower(piece).alias("piece")).distinct()
     first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "piece"))
     picked = rows.withColumn("nr", first).where(F.col("nr") <= SAMPLE_ROWS)
     samples: dict[str, list[str]] = {}

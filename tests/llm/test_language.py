@@ -44,6 +44,13 @@ def test_unseen_texts_are_recognised(make_docs):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_copies_of_a_text_are_learned_once(make_docs):
+    texts = [write("aa", i) for i in range(3)]
+    samples = language.learn(make_docs({i: texts[i % 3] for i in range(3 * language.SAMPLE_ROWS)}, lang="aa"))
+    pieces = samples["aa"].split("\n")
+    assert len(pieces) == 3 and all(any(piece in text for piece in pieces) for text in texts)
+
+
 def test_nothing_to_learn_from(make_docs):
     samples = language.learn(make_docs({1: "text"}, lang=None))
     assert samples == {} and language.identify(make_docs({1: "text"}), samples).first().lang == "und"
