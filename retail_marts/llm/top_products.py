@@ -37,6 +37,7 @@ def _in_range(query: np.ndarray, units: np.ndarray, cosine: float) -> np.ndarray
 def best_products(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest products of each query and their ids, the smaller id first among equals.
 
+    Repeated rows of an id give one result for each different product.
     ``own``: id that each query must not find.  A missing result has the id -1.
     """
     # One whole number holds a score and, inverted, the place of its id.
@@ -67,6 +68,9 @@ def best_products(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids
             keys = (queries[some] @ vectors[chosen].T).astype(np.int64) * count + (count - 1 - place[chosen])
             keys[own[some][:, None] == ids[chosen]] = none
             merged = np.concatenate([best[some], keys], axis=1)
+            if count < len(ids):  # some ids have several rows; equal products of one take one place
+                merged.sort(axis=1)
+                merged[:, :-1][merged[:, :-1] == merged[:, 1:]] = none
             best[some] = np.sort(np.partition(merged, -k, axis=1)[:, -k:], axis=1)
     best = best[:, ::-1]
     return best // count, np.where(best == none, -1, named[count - 1 - best % count])

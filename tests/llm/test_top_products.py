@@ -45,6 +45,13 @@ def test_vectors_along_one_axis(spark, monkeypatch):
     assert {tuple(r) for r in top_products.search(table, 5).collect()} == expected(rows, 5)
 
 
+def test_repeated_rows_take_one_place(spark):
+    rows = [(1, [1, 1], True), *[(2, [9, 9], False)] * 7, (3, [5, 4], False), (3, [4, 5], False)]
+    rows += [(i, [1, i % 3], False) for i in range(4, 12)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>, asks boolean")
+    assert {tuple(r) for r in top_products.search(table, 5).collect()} == expected(rows, 5)
+
+
 def test_no_queries_and_empty_table(spark):
     schema = "id long, vector array<long>, asks boolean"
     assert top_products.search(spark.createDataFrame([(1, [1], False)], schema), 5).count() == 0
