@@ -17,6 +17,7 @@ import re
 import struct
 import sys
 import types
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,7 +88,13 @@ class Transducer:
     def __init__(self, model: Model):
         self.model = model
         self.ids = {p: i for i, (p, _, kind) in enumerate(model.pieces) if kind in (NORMAL, USER)}
-        self.arcs = {p[:n]: False for p in self.ids for n in range(1, len(p))} | dict.fromkeys(self.ids, True)
+        self.start: dict = {}  # states lead by characters to states; a piece ends where "" leads to it
+        self.longest = max(map(len, self.ids), default=1)
+        for piece in self.ids:
+            state = self.start
+            for character in piece:
+                state = state.setdefault(character, {})
+            state[""] = piece
         self.bytes = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(model.pieces) if kind == BYTE}
         self.unknown = next((i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN), 0)
         self.free: dict[tuple[str, str], bool] = {}
@@ -126,14 +133,20 @@ class Transducer:
 
     def steps(self, word: str, at: int) -> list[str]:
         """Labels of the arcs that match ``word`` from ``at`` on, the shortest first."""
-        found = [] if word[at] in self.ids else [word[at]]  # takes byte arcs, or the unknown piece
-        for end in range(at + 1, len(word) + 1):
-            whole = self.arcs.get(piece := word[at:end])
-            if whole is None:
+        found, state = [], self.start
+        for character in word[at : at + self.longest]:
+            state = state.get(character)
+            if state is None:
                 break
-            if whole:
-                found.append(piece)
-        return found
+            if "" in state:
+                found.append(state[""])
+        # A character without a piece takes byte arcs, or the unknown piece.
+        return found if found and len(found[0]) == 1 else [word[at], *found]
+
+    def is_free(self, pair: tuple[str, str]) -> bool:
+        """Whether merging would leave the two pieces apart (or, after "", leave the second one whole)."""
+        free = self.free[pair] = self.merged(pair[0] + pair[1]) == [p for p in pair if p]
+        return free
 
     def free_path(self, word: str) -> list[str]:
         """The one path of a byte-pair model that costs nothing.
@@ -141,24 +154,24 @@ class Transducer:
         Each place of the word is reached by one free path at most, so a place from which
         the search has come back is never tried again.
         """
-        path, open_steps, dead, at = [""], [self.steps(word, 0)], set(), 0
-        while at < len(word):
-            if not open_steps[-1]:
+        path, steps, open_steps, dead, at, size, known = [""], self.steps(word, 0), [], set(), 0, len(word), self.free
+        while True:
+            while steps:
+                pair = path[-1], steps.pop()
+                free = known.get(pair)
+                if (free or free is None and self.is_free(pair)) and (to := at + len(pair[1])) not in dead:
+                    break
+            else:
                 dead.add(at)
-                open_steps.pop()
                 at -= len(path.pop())
+                steps = open_steps.pop()
                 continue
-            pair = path[-1], open_steps[-1].pop()
-            if at + len(pair[1]) in dead:
-                continue
-            free = self.free.get(pair)
-            if free is None:
-                free = self.free[pair] = self.merged(pair[0] + pair[1]) == [p for p in pair if p]
-            if free:
-                path.append(pair[1])
-                at += len(pair[1])
-                open_steps.append(self.steps(word, at) if at < len(word) else [])
-        return path[1:]
+            path.append(pair[1])
+            if to == size:
+                return path[1:]
+            at = to
+            open_steps.append(steps)
+            steps = self.steps(word, at)
 
     def cheapest_path(self, word: str) -> list[str]:
         """The path of a unigram model with the least sum of costs."""
@@ -177,7 +190,10 @@ class Transducer:
     def shortest(self, word: str) -> list[int]:
         """Ids on the shortest path through ``word``."""
         path = self.free_path(word) if self.model.kind == BPE else self.cheapest_path(word)
-        return [i for piece in path for i in self.piece_ids(piece)]
+        try:
+            return [self.ids[piece] for piece in path]
+        except KeyError:
+            return [i for piece in path for i in self.piece_ids(piece)]
 
     def piece_ids(self, piece: str) -> list[int]:
         if piece in self.ids:
@@ -204,7 +220,7 @@ class _Words(dict):
             self.clear()
         if len(self.transducer.free) >= CACHED_WORDS:
             self.transducer.free.clear()
-        found = self[word] = np.array(self.transducer.shortest(word), np.int32).tobytes()
+        found = self[word] = array("i", self.transducer.shortest(word)).tobytes()
         return found
 
 
