@@ -10,21 +10,32 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retail_marts.functions import composite_key
 from retail_marts.plans import cpi, feed_checks, history_reports, integrate, marts as marts_mod, reports, staging
 from retail_marts.plans.integrate import DEFAULT_RUN_TS
 from retail_marts.plans.pipeline import write_table
-from retail_marts.session import scratch_dir
+from retail_marts.session import scratch_dir, stored
 from retail_marts.sources.tables import read_feeds, read_feeds_with_late
 
 
-def _marts(spark: SparkSession, folder: str, grain: str = "store_date") -> marts_mod.Marts:
-    """Marts of a first load built from the feeds in ``folder``.
+REPORT_COLUMNS = ["store_id", "department_id", "date_id", "fact_date", "is_holiday", "store_type", "store_size", "weekly_sales"]
 
-    Nothing is stored on the way, so a report's scan reads only the columns that the
-    report needs.  To produce many reports, build the marts once and use :func:`run_reports`.
+
+def _marts(spark: SparkSession, folder: str, *measures: str, grain: str = "store_date") -> marts_mod.Marts:
+    """Marts of a first load built from the feeds in ``folder``, for one report that reads ``measures``.
+
+    The feeds are integrated once, into a table with the columns that the report needs; fact
+    and dimensions are projections of it, in which all other columns are NULL.  To produce
+    many reports, build the marts once and use :func:`run_reports`.
     """
-    return marts_mod.build_marts(read_feeds(spark, folder), DEFAULT_RUN_TS, grain)
+    join = integrate.integrate_store_date if grain == "store_date" else integrate.integrate_store_grain
+    whole = join(read_feeds(spark, folder), measures=measures)
+    kept = stored(whole.select(*REPORT_COLUMNS, *measures), "report-rows")
+    key = composite_key(F.col("store_id"), F.col("department_id"), F.col("date_id")).alias("unique_key")
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in whole.schema if f.name not in (*kept.columns, "unique_key")]
+    return marts_mod.marts_from_integrated(kept.select("*", key, *absent))
 
 
 def _write(spark: SparkSession, df: DataFrame, warehouse: str | None, *table: str) -> DataFrame:
@@ -125,7 +136,7 @@ def holiday_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_temp_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_temp_year(_marts(spark, folder))
+    return reports.sales_by_temp_year(_marts(spark, folder, "temperature"))
 
 
 def sales_by_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,35 +156,35 @@ def sales_grand_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fuel_by_store_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fuel_by_store_year(_marts(spark, folder))
+    return reports.fuel_by_store_year(_marts(spark, folder, "fuel_price"))
 
 
 def fuel_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fuel_matrix(_marts(spark, folder))
+    return reports.fuel_matrix(_marts(spark, folder, "fuel_price"))
 
 
 def fuel_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fuel_by_year(_marts(spark, folder))
+    return reports.fuel_by_year(_marts(spark, folder, "fuel_price"))
 
 
 def fuel_by_store_year_per_store_date(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fuel_by_store_year_per_store_date(_marts(spark, folder))
+    return reports.fuel_by_store_year_per_store_date(_marts(spark, folder, "fuel_price"))
 
 
 def markdown_by_store_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.markdown_by_store_year(_marts(spark, folder))
+    return reports.markdown_by_store_year(_marts(spark, folder, *reports.MARKDOWNS))
 
 
 def markdown_by_store(spark: SparkSession, folder: str, year="All") -> DataFrame:
-    return reports.markdown_by_store(_marts(spark, folder), year)
+    return reports.markdown_by_store(_marts(spark, folder, *reports.MARKDOWNS), year)
 
 
 def markdown_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.markdown_by_year(_marts(spark, folder))
+    return reports.markdown_by_year(_marts(spark, folder, *reports.MARKDOWNS))
 
 
 def markdown_by_store_year_per_store_date(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.markdown_by_store_year_per_store_date(_marts(spark, folder))
+    return reports.markdown_by_store_year_per_store_date(_marts(spark, folder, *reports.MARKDOWNS))
 
 
 def store_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,27 +200,27 @@ def sales_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cpi_points(spark: SparkSession, folder: str) -> DataFrame:
-    return cpi.cpi_points(_marts(spark, folder))
+    return cpi.cpi_points(_marts(spark, folder, "cpi"))
 
 
 def cpi_median_line(spark: SparkSession, folder: str) -> DataFrame:
-    return cpi.cpi_median_line(_marts(spark, folder))
+    return cpi.cpi_median_line(_marts(spark, folder, "cpi"))
 
 
 def cpi_median_line_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return cpi.cpi_median_line_approx(_marts(spark, folder))
+    return cpi.cpi_median_line_approx(_marts(spark, folder, "cpi"))
 
 
 def cpi_peaks(spark: SparkSession, folder: str) -> DataFrame:
-    return cpi.cpi_peaks(_marts(spark, folder))
+    return cpi.cpi_peaks(_marts(spark, folder, "cpi"))
 
 
 def indicator_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return cpi.indicator_correlation(_marts(spark, folder))
+    return cpi.indicator_correlation(_marts(spark, folder, *cpi.INDICATORS))
 
 
 def indicator_correlation_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    return cpi.indicator_correlation_by_store(_marts(spark, folder))
+    return cpi.indicator_correlation_by_store(_marts(spark, folder, *cpi.INDICATORS))
 
 
 def comparable_store_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,8 +307,6 @@ def quality_report(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> D
 
 def _latest_load(spark: SparkSession, folder: str):
     """Greatest load time of the three feeds (one scalar from a distributed aggregate)."""
-    from pyspark.sql import functions as F
-
     f = read_feeds(spark, folder)
     t = (
         f.department_week.select("insert_dts")
@@ -365,8 +374,6 @@ def as_of_fact(spark: SparkSession, folder: str, t="2022-06-30 00:00:00") -> Dat
 
 
 def open_version_violations(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from retail_marts.operators import history, quality
 
     h = history.snapshot_history(read_feeds(spark, folder))
@@ -388,12 +395,18 @@ def overlapping_versions(spark: SparkSession, folder: str) -> DataFrame:
 def run_marts(spark: SparkSession, folder: str, warehouse: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Run all layers into ``warehouse`` (default: a new folder under the checkpoint folder)."""
     from retail_marts.plans import pipeline
-    from retail_marts.session import scratch_dir
 
     warehouse = warehouse or scratch_dir(spark, "warehouse")
     return pipeline.run_marts(spark, read_feeds(spark, folder), warehouse, run_ts)
 
 
+def publish_layers(spark: SparkSession, folder: str, warehouse: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Run the marts and make every layer queryable by name, each in a database of its own."""
+    from retail_marts.plans import layers
+
+    return layers.publish(spark, folder, warehouse or scratch_dir(spark, "warehouse"), run_ts)
+
+
 def load_and_run(spark: SparkSession, delivered: str, bronze: str, warehouse: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Append newly delivered CSV files to the bronze tables, then run the marts on all of bronze.
 

@@ -5,10 +5,11 @@ last-updated time when it was taken) and ``valid_to`` (NULL while open, else
 the valid_from of the version that replaced it).
 
 * :func:`first_load` opens one version per keyed row.
-* :func:`apply` merges one new load into a history with a full outer join of
-  the open versions against the load: new keys open, strictly newer keys close
-  and reopen, anything else is left alone (so replaying a load is a no-op).
-  Closed versions pass through untouched.
+* :func:`apply` merges one new load into a history: new keys open, strictly newer keys
+  close and reopen, anything else is left alone (so replaying a load is a no-op).
+* :func:`changes` and :func:`with_changes` are its two steps.  The changes of a load are
+  few beside the history, so the second step leaves the history where it lies: it is
+  read and written without a shuffle, unless the changes are too large to broadcast.
 """
 
 from __future__ import annotations
@@ -60,27 +61,25 @@ def apply(history: DataFrame, integrated: DataFrame) -> DataFrame:
     time and a new version opens; otherwise nothing changes.  Keys missing from
     the load stay as they are.  The load must hold one row per key.
     """
-    src = as_source_rows(integrated)
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_ = history.filter(F.col("valid_to").isNull())
-    o = open_.alias("o")
-    n = src.alias("n")
-    merged = o.join(n, F.col("o.unique_key") == F.col("n.unique_key"), "full_outer")
-    newer = F.col("n.unique_key").isNotNull() & (
-        F.col("o.unique_key").isNull() | (F.col("n.record_last_updated_ts") > F.col("o.valid_from"))
-    )
-    # The open version as it stands afterwards (closed when replaced).
-    kept_open = merged.filter(F.col("o.unique_key").isNotNull()).select(
-        *[F.col(f"o.{c}") for c in PAYLOAD_COLUMNS],
-        F.col("o.valid_from"),
-        F.when(newer, F.col("n.record_last_updated_ts")).otherwise(F.col("o.valid_to")).alias("valid_to"),
-    )
-    opened = merged.filter(newer).select(
-        *[F.col(f"n.{c}") for c in PAYLOAD_COLUMNS],
-        F.col("n.record_last_updated_ts").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    return closed.select(*SNAPSHOT_COLUMNS).unionByName(kept_open).unionByName(opened)
+    return with_changes(history, changes(history, integrated))
+
+
+def changes(history: DataFrame, integrated: DataFrame) -> DataFrame:
+    """What a load changes: unique_key, ``old`` (the version it replaces, NULL for a new key) and ``new``."""
+    new = as_source_rows(integrated).select("unique_key", F.struct(*PAYLOAD_COLUMNS).alias("new"))
+    held = history.filter(F.col("valid_to").isNull()).select("unique_key", F.struct(*SNAPSHOT_COLUMNS[:-1]).alias("old"))
+    newer = F.col("old").isNull() | (F.col("new.record_last_updated_ts") > F.col("old.valid_from"))
+    return new.join(held, "unique_key", "left").filter(newer).select("unique_key", "old", "new")
+
+
+def with_changes(history: DataFrame, changed: DataFrame) -> DataFrame:
+    """Every version after the changes of one load."""
+    since = F.col("new.record_last_updated_ts")
+    ends = changed.filter(F.col("old").isNotNull()).select("unique_key", since.alias("_end"))
+    kept = history.join(ends, "unique_key", "left")
+    kept = kept.withColumn("valid_to", F.coalesce("valid_to", "_end")).select(*SNAPSHOT_COLUMNS)
+    opened = changed.select("new.*", since.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    return kept.unionByName(opened)
 
 
 def as_of(history: DataFrame, t) -> DataFrame:

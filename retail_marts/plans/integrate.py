@@ -18,11 +18,13 @@ is NULL or missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_marts.functions import composite_key, date_key, greatest_or_null, ts
-from retail_marts.operators.joins import broadcast_checked
+from retail_marts.operators.joins import broadcast_checked, stored_side
 from retail_marts.plans.staging import stage_department, stage_fact, stage_store
 from retail_marts.sources.tables import Feeds
 
@@ -56,7 +58,7 @@ def _store_side(store: DataFrame) -> DataFrame:
     )
 
 
-def integrate_store_date(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def integrate_store_date(feeds: Feeds, run_ts=DEFAULT_RUN_TS, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Store-week rows joined with the same store's department rows of the same week.
 
     Every staged store-week row (deliveries and copies included) meets the
@@ -64,16 +66,22 @@ def integrate_store_date(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     attributes; a week without departments keeps one row with NULL department.
     The winner per (store, department, date) has the greatest last-updated
     time, then the greatest fact update time (NULL newest), file and row.
+    Store-week measures other than ``measures`` are not computed and stay NULL.
     """
+    traded = feeds.department_week.select("store_id", F.col("department_date").cast("date").alias("date"))
     return integrate_staged(
         stage_fact(feeds.store_week), stage_department(feeds.department_week), stage_store(feeds.store_master),
-        run_ts,
+        run_ts, traded, measures,
     )
 
 
-def integrate_staged(fact: DataFrame, department: DataFrame, store: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def integrate_staged(fact: DataFrame, department: DataFrame, store: DataFrame, run_ts=DEFAULT_RUN_TS,
+                     traded: DataFrame | None = None, measures: Sequence[str] = MEASURES) -> DataFrame:
     """:func:`integrate_store_date` over already staged tables.
 
+    ``traded`` holds the (store_id, date) that have department rows, if they can be read
+    more cheaply than from ``department``.
+
     The store-week rows are reduced to two per week (see :func:`_fact_summary`), so
     each department row is joined once and no pick among candidates is left: a hub
     store's week can be spread over any number of tasks.
@@ -84,7 +92,8 @@ def integrate_staged(fact: DataFrame, department: DataFrame, store: DataFrame, r
         "store_id", F.col("date").alias("fact_date"), "department_id",
         F.when(update.isNull(), row).alias("dn"), F.when(update.isNotNull(), row).alias("dv"),
     )
-    return _paired(_fact_summary(fact), dept, store, ["store_id", "fact_date"], run_ts)
+    weeks = (department if traded is None else traded).select("store_id", F.col("date").alias("fact_date"))
+    return _paired(_fact_summary(fact, measures), dept, store, weeks, run_ts, measures)
 
 
 def _best(cond: Column, order: list[Column], payload: list[Column]) -> Column:
@@ -92,7 +101,7 @@ def _best(cond: Column, order: list[Column], payload: list[Column]) -> Column:
     return F.max(F.when(cond, F.struct(*order, *payload)))
 
 
-def integrate_store_grain(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def integrate_store_grain(feeds: Feeds, run_ts=DEFAULT_RUN_TS, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Integration at store grain: department rows matched on store only.
 
     Each store-week row meets every staged department row of its store,
@@ -120,27 +129,33 @@ def integrate_store_grain(feeds: Feeds, run_ts=DEFAULT_RUN_TS) -> DataFrame:
         _best(F.col("update_dts").isNull(), d_order, [F.col("insert_dts")]).alias("dn"),
         _best(F.col("update_dts").isNotNull(), d_order, [F.col("insert_dts")]).alias("dv"),
     )
-    return _paired(_fact_summary(stage_fact(feeds.store_week)), d_sum, stage_store(feeds.store_master), ["store_id"], run_ts)
+    stores = feeds.department_week.select("store_id")
+    f_sum = _fact_summary(stage_fact(feeds.store_week), measures)
+    return _paired(f_sum, d_sum, stage_store(feeds.store_master), stores, run_ts, measures)
 
 
-def _fact_summary(fact: DataFrame) -> DataFrame:
+def _fact_summary(fact: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per store-week its latest row without an update time (``fn``) and its latest with one (``fv``)."""
     order = [F.col("update_dts"), F.col("source_file_name"), F.col("source_file_row_number")]
-    payload = [F.col("insert_dts"), F.col("is_holiday"), *[F.col(m) for m in MEASURES]]
+    payload = [F.col("insert_dts"), F.col("is_holiday"), *[F.col(m) for m in measures]]
     return fact.groupBy("store_id", "fact_date").agg(
         _best(F.col("update_dts").isNull(), order, payload).alias("fn"),
         _best(F.col("update_dts").isNotNull(), order, payload).alias("fv"),
     )
 
 
-def _paired(f_sum: DataFrame, d_sum: DataFrame, store: DataFrame, on: list[str], run_ts) -> DataFrame:
-    """Every store-week with the department rows that match it on ``on``, and the winning pair of rows."""
-    run = ts(run_ts)
-    f_store = f_sum.join(broadcast_checked(_store_side(store)), "store_id", "left")
+def _paired(f_sum: DataFrame, d_sum: DataFrame, store: DataFrame, traded: DataFrame, run_ts, measures: Sequence[str]) -> DataFrame:
+    """Every store-week with the department rows that match it, and the winning pair of rows.
+
+    ``traded``: the keys that ``d_sum`` has, under the names that it is matched on.
+    """
+    run, on = ts(run_ts), traded.columns
+    # Small beside the sales: one row per store-week.  It is stored since both joins read it.
+    f_store = stored_side(f_sum.join(broadcast_checked(_store_side(store)), "store_id", "left"), "store-weeks")
     # Inner join plus the weeks without departments, rather than one left join, so the
     # summary can be broadcast if it is small, and a hub store's partition split if not.
-    paired = d_sum.join(broadcast_checked(f_store), on)
-    lonely = f_store.join(d_sum.select(*on).distinct(), on, "left_anti").select(
+    paired = d_sum.join(f_store, on)
+    lonely = f_store.join(traded.distinct(), on, "left_anti").select(
         *f_store.columns, F.lit(None).cast("bigint").alias("department_id"),
         F.lit(None).cast(d_sum.schema["dn"].dataType).alias("dn"),
         F.lit(None).cast(d_sum.schema["dv"].dataType).alias("dv"),
@@ -158,6 +173,9 @@ def _paired(f_sum: DataFrame, d_sum: DataFrame, store: DataFrame, on: list[str],
         "store_id", "fact_date", "department_id", "store_type", "store_size", "store_insert_dts",
         "store_update_dts", "_store_found", f.alias("f"), d.alias("d"),
     )
+    measure = {m: F.col(f"f.{m}") if m in measures else F.lit(None).cast("double") for m in MEASURES}
+    if "unemployment" in measures:
+        measure["unemployment"] = F.coalesce(measure["unemployment"], F.lit(0.0))
     rlu = F.when(
         ~s_known | F.col("f.update_dts").isNull() | F.col("d").isNull() | F.col("d.update_dts").isNull(), run
     ).otherwise(F.greatest(F.col("f.update_dts"), F.col("d.update_dts"), F.col("store_update_dts")))
@@ -170,11 +188,7 @@ def _paired(f_sum: DataFrame, d_sum: DataFrame, store: DataFrame, on: list[str],
         F.col("d.weekly_sales").alias("weekly_sales"),
         "store_type",
         "store_size",
-        F.col("f.temperature").alias("temperature"),
-        F.col("f.fuel_price").alias("fuel_price"),
-        F.col("f.cpi").alias("cpi"),
-        F.coalesce(F.col("f.unemployment"), F.lit(0.0)).alias("unemployment"),
-        *[F.col(f"f.markdown{i}").alias(f"markdown{i}") for i in range(1, 6)],
+        *[c.alias(m) for m, c in measure.items()],
         F.col("f.is_holiday").alias("is_holiday"),
         F.col("f.insert_dts").alias("fact_insert_dts"),
         F.col("f.update_dts").alias("fact_update_dts"),

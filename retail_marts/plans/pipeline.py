@@ -7,7 +7,9 @@ Each layer is written to its own namespace (a folder) below ``warehouse``::
     integration/   integrated                         (overwritten each run)
     snapshots/     history/run=<number>-<stamp>/  one folder per committed run
                    log/                  append-only list of committed runs
-    gold/          date_dim, store_dim, fact          (overwritten each run)
+                   changes/run=<number>-<stamp>/  keys that the run opened or replaced
+    gold/          run=<number>-<stamp>/  date_dim, store_dim, fact
+                   complete/             append-only list of complete runs
     quality/       report                             (overwritten each run)
 
 Every layer is read back from storage before the next one uses it, which cuts
@@ -19,6 +21,8 @@ the log.  A run stopped before the log entry rewrites the same folder from the
 same inputs.  Merging the same rows again with the same run time opens no
 version, so a repeated run changes nothing, while rows that have arrived since
 are merged.  The other layers are deterministic rebuilds from their inputs.
+Readers get the gold tables of the last complete run: those of a run count once its
+quality report is written, and no run writes over those of another.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retail_marts.functions import ts
@@ -36,6 +40,8 @@ from retail_marts.plans import staging
 from retail_marts.plans.integrate import DEFAULT_RUN_TS, integrate_staged
 from retail_marts.sources.tables import Feeds
 
+COMPLETE = "number long, history string, changes string, gold string"
+
 
 def _stamp(run_ts) -> str:
     import datetime as dt
@@ -87,33 +93,45 @@ def run_marts(spark: SparkSession, feeds: Feeds, warehouse: str, run_ts=DEFAULT_
     if last and last.stamp > stamp:
         raise ValueError(f"a later run than {stamp} is already committed; runs must move forward")
     number = last.number + 1 if last else 1
-    this_run = p("snapshots", "history", f"run={number:06d}-{stamp}")
-    history = scd.apply(spark.read.parquet(last.path), integrated) if last else scd.first_load(integrated)
-    history.write.mode("overwrite").parquet(this_run)
+    run = f"run={number:06d}-{stamp}"
+    this_run = p("snapshots", "history", run)
+    before = spark.read.parquet(last.path) if last else scd.first_load(integrated).limit(0)
+    # What the run changes is found once; the history and all that follows it read it from there.
+    changes = write_table(scd.changes(before, integrated), p("snapshots", "changes", run), spark)
+    scd.with_changes(before, changes).write.mode("overwrite").parquet(this_run)
     row = [(number, stamp, this_run)]
     spark.createDataFrame(row, "number long, stamp string, path string").coalesce(1).write.mode("append").parquet(log_path)
     history = spark.read.parquet(this_run)
 
     # Gold marts.
-    date_dim = write_table(marts_mod.build_date_dim(integrated, run_ts), p("gold", "date_dim"), spark)
-    store_dim = write_table(marts_mod.build_store_dim(integrated, run_ts), p("gold", "store_dim"), spark)
+    date_dim = write_table(marts_mod.build_date_dim(integrated, run_ts), p("gold", run, "date_dim"), spark)
+    store_dim = write_table(marts_mod.build_store_dim(integrated, run_ts), p("gold", run, "store_dim"), spark)
     fact_tbl = marts_mod.build_fact_table(history).withColumn("is_current", F.col("vrsn_end_date").isNull())
-    write_table(fact_tbl, p("gold", "fact"), spark, ["is_current"])
-    fact_tbl = marts_mod.read_marts(spark, p("gold")).fact.drop("is_current")
+    write_table(fact_tbl, p("gold", run, "fact"), spark, ["is_current"])
+    fact_tbl = marts_mod.read_marts(spark, p("gold", run)).fact.drop("is_current")
 
     # Quality checks run before any report reads the marts.
     report = quality.mart_quality_report(fact_tbl, date_dim, store_dim)
-    return write_table(report.coalesce(1), p("quality", "report"), spark)
+    report = write_table(report.coalesce(1), p("quality", "report"), spark)
+    done = [(number, this_run, p("snapshots", "changes", run), p("gold", run))]
+    spark.createDataFrame(done, COMPLETE).coalesce(1).write.mode("append").parquet(p("gold", "complete"))
+    return report
+
+
+def last_complete_run(spark: SparkSession, warehouse: str) -> Row | None:
+    """Number and folders (history, changes, gold) of the last run that wrote its marts and finished its checks."""
+    runs = _table_or_none(spark, os.path.join(warehouse, "gold", "complete"))
+    return runs and runs.orderBy(F.desc("number")).first()
 
 
 def has_gold(spark: SparkSession, warehouse: str) -> bool:
     """Whether a run has written its marts and finished its checks."""
-    return _table_or_none(spark, os.path.join(warehouse, "quality", "report")) is not None
+    return last_complete_run(spark, warehouse) is not None
 
 
 def read_gold(spark: SparkSession, warehouse: str) -> marts_mod.Marts:
-    """The gold marts a run wrote (fact partitioned by ``is_current``)."""
-    return marts_mod.read_marts(spark, os.path.join(warehouse, "gold"))
+    """The gold marts of the last complete run (fact partitioned by ``is_current``)."""
+    return marts_mod.read_marts(spark, last_complete_run(spark, warehouse).gold)
 
 
-__all__ = ["has_gold", "read_gold", "run_marts", "ts", "write_table"]
+__all__ = ["has_gold", "last_complete_run", "read_gold", "run_marts", "ts", "write_table"]

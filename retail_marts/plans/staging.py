@@ -15,6 +15,7 @@ from retail_marts.functions import is_number, latest_order, parse_number, parse_
 from retail_marts.operators.latest import latest_by
 
 AUDIT = ["insert_dts", "update_dts", "source_file_name", "source_file_row_number"]
+DEPARTMENT_KEY = ["store_id", "department_id", "department_date"]
 TOLERANT_MEASURES = ["markdown1", "markdown2", "markdown3", "markdown4", "markdown5", "cpi", "unemployment"]
 STRICT_MEASURES = ["temperature", "fuel_price"]
 
@@ -33,10 +34,11 @@ def stage_store(store_master: DataFrame) -> DataFrame:
 def stage_department(department_week: DataFrame) -> DataFrame:
     """Latest version per (store, department, week).
 
-    Each task keeps its own latest rows before the shuffle on the full key, so a hub
-    store with thousands of departments spreads over all tasks.
+    Rows are dealt by the full key before they are sorted, so a hub store with thousands
+    of departments spreads over all tasks.  Few keys have several versions, so picking
+    among them before the shuffle as well would only sort all rows twice.
     """
-    latest = latest_by(department_week, ["store_id", "department_id", "department_date"], latest_order())
+    latest = latest_by(department_week.repartition(*DEPARTMENT_KEY), DEPARTMENT_KEY, latest_order())
     return latest.select(
         "store_id",
         "department_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: UTC wall clock for the
 # timestamp_ntz columns, ANSI casts, and adaptive execution so that joins with
@@ -80,3 +80,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh scratch folder and read back.
+
+    Used where several steps read the same rows: they are computed once, also when an
+    executor is lost later, and the optimizer knows their size.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -64,25 +64,26 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+def _plain(v):
+    """Numbers as floats, so that both engines' types compare."""
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    return v
+        return float(v)
+    return "nan" if isinstance(v, float) and math.isnan(v) else v
 
 
 def rows(records) -> list[tuple]:
-    out = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    """Rows in a fixed order, doubles last in it: their last digits depend on the order of addition."""
+    out = [tuple(_plain(x) for x in r) for r in records]
+    rank = lambda x: (x is None, str(type(x)), x if x is not None else 0)
+    rough = lambda x: float(f"{x:.9g}")
+    return sorted(out, key=lambda r: ([rank(x) for x in r if not isinstance(x, float)], [rough(x) for x in r if isinstance(x, float)]))
 
 
 def assert_same_rows(df, con, sql):
     got = rows(df.collect())
     exp = rows(con.sql(sql).fetchall())
     assert len(got) == len(exp), f"{len(got)} rows vs {len(exp)} expected"
-    assert got == exp
+    for one, other in zip(got, exp):
+        assert len(one) == len(other)
+        for a, b in zip(one, other):
+            assert a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (one, other)
