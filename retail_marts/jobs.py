@@ -17,7 +17,7 @@ from retail_marts.plans import cpi, feed_checks, history_reports, integrate, mar
 from retail_marts.plans.integrate import DEFAULT_RUN_TS
 from retail_marts.plans.pipeline import write_table
 from retail_marts.session import scratch_dir, stored
-from retail_marts.sources.tables import read_feeds, read_feeds_with_late
+from retail_marts.sources.tables import DEPARTMENT_COLUMNS, read_feeds, read_feeds_with_late, read_table
 
 
 REPORT_COLUMNS = ["store_id", "department_id", "date_id", "fact_date", "is_holiday", "store_type", "store_size", "weekly_sales"]
@@ -279,6 +279,12 @@ def late_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.late_restatements(read_feeds(spark, folder).department_week)
 
 
+def screen_delivery(spark: SparkSession, folder: str, limit: float = 10) -> DataFrame:
+    """Implausible figures of the late delivery, against those held."""
+    held = staging.stage_department(read_feeds(spark, folder).department_week)
+    return feed_checks.screen_delivery(held, read_table(spark, folder, "late_department_week", DEPARTMENT_COLUMNS), limit)
+
+
 def conflicting_holiday_dates(spark: SparkSession, folder: str) -> DataFrame:
     return feed_checks.conflicting_holiday_dates(read_feeds(spark, folder).store_week)
 
@@ -336,11 +342,12 @@ def snapshot_apply(spark: SparkSession, folder: str, t=None, run_ts=None, wareho
     t = t if t is not None else _latest_load(spark, folder)
     run_ts = run_ts if run_ts is not None else t
     feeds = read_feeds(spark, folder)
-    before = scd.first_load(integrate.integrate_store_date(feeds.before(t), run_ts))
+    before = stored(scd.first_load(integrate.integrate_store_date(feeds.before(t), run_ts)), "earlier-history")
     warehouse = warehouse or scratch_dir(spark, "warehouse")
     now = _write(spark, integrate.integrate_store_date(feeds.up_to(t), run_ts), warehouse, "integration", "integrated")
     _write(spark, scd.quarantined_rows(now), warehouse, "quarantine", "null_keys")
-    return _write(spark, scd.apply(before, now), warehouse, "snapshots", "merged")
+    changes = _write(spark, scd.changes(before, now), warehouse, "snapshots", "changes")
+    return _write(spark, scd.with_changes(before, changes), warehouse, "snapshots", "merged")
 
 
 def snapshot_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -355,6 +362,12 @@ def history_growth_by_load(spark: SparkSession, folder: str) -> DataFrame:
     return history.growth_by_load(read_feeds(spark, folder))
 
 
+def compact_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """A lean history for readers, beside the full one that later runs merge into."""
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    return _write(spark, history_reports.compact(snapshot_history(spark, folder, warehouse)), warehouse, "snapshots", "compact")
+
+
 def version_counts_by_key(spark: SparkSession, folder: str) -> DataFrame:
     from retail_marts.operators import history
 

@@ -183,3 +183,23 @@ def profile_loads(feeds: Feeds) -> DataFrame:
         part = counts.join(ends, ["insert_dts", "column_name"]).select(F.lit(feed).alias("feed"), "*")
         found = part if found is None else found.union(part)
     return found
+
+
+def screen_delivery(held: DataFrame, delivered: DataFrame, limit: float = 10) -> DataFrame:
+    """Delivered sales that lie further from their department's usual figure than ``limit`` times its spread.
+
+    Usual figure and spread are the median of the ``held`` (staged) sales and the median of their
+    distances from it, for departments with at least ten figures.  Medians and distances
+    are whole numbers of quarter cents, so a figure exactly at the limit is never listed.
+    """
+    key, quarter_cents = ["store_id", "department_id"], (F.col("weekly_sales") * 400).cast("long")
+    figures = held.filter("weekly_sales is not null").select(*key, quarter_cents.alias("v"))
+    # A department has one figure a week, so its median is taken over some hundred values.
+    usual = figures.groupBy(*key).agg(F.median("v").alias("usual"), F.count("*").alias("n")).filter("n >= 10")
+    spread = figures.join(usual, key).groupBy(*key, "usual").agg(F.median(F.abs(F.col("v") - F.col("usual"))).alias("spread"))
+    rows = delivered.filter("weekly_sales is not null").distinct().join(spread, key)
+    far = F.abs(quarter_cents - F.col("usual")) > F.lit(limit) * F.col("spread")
+    return rows.filter(far).select(
+        *key, "department_date", "weekly_sales", "source_file_name", "source_file_row_number",
+        (F.col("usual") / 400).alias("usual_sales"), (F.col("spread") / 400).alias("spread"),
+    )

@@ -26,7 +26,7 @@ def forecast_department_sales(marts: Marts, cutoff: dt.date | None = None) -> Da
         F.col("store_weekly_sales").cast("double").alias("sales"),
     )
     if cutoff is None:
-        latest = marts.date_dim.agg(F.max("store_date")).first()[0] or dt.date(2000, 1, 1)  # without dates no sales either
+        latest = sales.agg(F.max("date")).first()[0] or dt.date(2000, 1, 1)  # of an empty fact
         cutoff = latest - dt.timedelta(days=7 * WEEKS)
     year = sales.where(F.col("sales").isNotNull() & F.col("date").between(cutoff - dt.timedelta(days=YEAR - 1), cutoff))
     levels = year.groupBy("store_id", "department_id").agg(F.avg("sales").alias("level"))

@@ -59,7 +59,7 @@ def write_table(df: DataFrame, path: str, spark: SparkSession, partition_by: lis
     return spark.read.parquet(path)
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -88,7 +88,7 @@ def run_marts(spark: SparkSession, feeds: Feeds, warehouse: str, run_ts=DEFAULT_
 
     # Snapshot: first load, or a merge into the latest committed run.
     log_path = p("snapshots", "log")
-    log = _table_or_none(spark, log_path)
+    log = table_or_none(spark, log_path)
     last = None if log is None else log.orderBy(F.desc("number")).first()
     if last and last.stamp > stamp:
         raise ValueError(f"a later run than {stamp} is already committed; runs must move forward")
@@ -120,10 +120,33 @@ def run_marts(spark: SparkSession, feeds: Feeds, warehouse: str, run_ts=DEFAULT_
 
 def last_complete_run(spark: SparkSession, warehouse: str) -> Row | None:
     """Number and folders (history, changes, gold) of the last run that wrote its marts and finished its checks."""
-    runs = _table_or_none(spark, os.path.join(warehouse, "gold", "complete"))
+    runs = table_or_none(spark, os.path.join(warehouse, "gold", "complete"))
     return runs and runs.orderBy(F.desc("number")).first()
 
 
+def merges(spark: SparkSession, warehouse: str) -> list[Row]:
+    """Number, history and changes of every merge into the history, in order; one small row per run."""
+    log = table_or_none(spark, os.path.join(warehouse, "snapshots", "log"))
+    folder = F.substring_index("path", "/", -1)
+    changes = F.concat_ws("/", F.lit(os.path.join(warehouse, "snapshots", "changes")), folder)
+    return log.select("number", F.col("path").alias("history"), changes.alias("changes")).orderBy("number").collect() if log else []
+
+
+def unneeded_folders(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Snapshot and gold folders that neither readers nor later runs need: run, layer and path.
+
+    The next run merges into the last history, and readers use that of the last complete
+    run; everything before can go.  Changes are listed once the run after them is complete.
+    """
+    found, complete, held = [], last_complete_run(spark, warehouse), merges(spark, warehouse)
+    for merge in held[:-1]:
+        run = merge.history.rsplit("/", 1)[-1]
+        if complete and merge.number < complete.number:
+            folders = {"history": merge.history, "changes": merge.changes, "gold": os.path.join(warehouse, "gold", run)}
+            found += [(merge.number, layer, path) for layer, path in folders.items()]
+    return spark.createDataFrame(found, "run long, layer string, path string")
+
+
 def has_gold(spark: SparkSession, warehouse: str) -> bool:
     """Whether a run has written its marts and finished its checks."""
     return last_complete_run(spark, warehouse) is not None
@@ -134,4 +157,4 @@ def read_gold(spark: SparkSession, warehouse: str) -> marts_mod.Marts:
     return marts_mod.read_marts(spark, last_complete_run(spark, warehouse).gold)
 
 
-__all__ = ["has_gold", "last_complete_run", "read_gold", "run_marts", "ts", "write_table"]
+__all__ = ["has_gold", "last_complete_run", "merges", "read_gold", "run_marts", "table_or_none", "ts", "unneeded_folders", "write_table"]

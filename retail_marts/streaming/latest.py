@@ -1,63 +1,38 @@
 """Keep the latest version of each department row as rows stream in.
 
-Each micro-batch stores the latest row per key among its own rows and commits
-them (:mod:`retail_marts.streaming.commit_log`); every ``MERGE_EVERY``-th one
-merges all that is held into one new table.  So a micro-batch costs what its
-rows cost, and readers take the latest row per key from a few folders at most.
-The rule is that of staging, a maximum under one ordering: merging a row that
-is already in does nothing, so a replayed batch changes nothing, and rows that
-arrive late (an older update time) lose to the row already held.
+Each micro-batch writes the latest row per key among its own rows to a partition named by
+its id, so a replayed batch replaces its own output, and a micro-batch costs what its rows
+cost.  Readers take the latest row per key over all partitions; the rule is that of staging,
+a maximum under one ordering, so it does not matter how rows are spread over batches, and
+rows that arrive late (an older update time) lose to the row already held.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_marts.functions import latest_order
 from retail_marts.operators.latest import latest_by
-from retail_marts.plans.staging import stage_department
+from retail_marts.plans.staging import DEPARTMENT_KEY, stage_department
 from retail_marts.sources.tables import DEPARTMENT_COLUMNS
-from retail_marts.streaming import commit_log
-
-KEY = ["store_id", "department_id", "department_date"]
-
-
-MERGE_EVERY = 16
-
-
-def read_latest_raw(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    """The committed rows, among them the latest of every key; None before the first commit."""
-    held = [c.batch_id for c in commit_log.chain(commit_log.commits(spark, state_dir, before))]
-    return spark.read.parquet(*(commit_log.version_path(state_dir, b) for b in held)) if held else None
-
-
-def _upsert(state_dir: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*DEPARTMENT_COLUMNS)
-        held = commit_log.chain(commit_log.commits(spark, state_dir, before=batch_id))
-        base = held[0].batch_id if held else None
-        if len(held) >= MERGE_EVERY:
-            rows = rows.unionByName(read_latest_raw(spark, state_dir, before=batch_id).select(*DEPARTMENT_COLUMNS))
-            base = None
-        latest_by(rows, KEY, latest_order()).write.mode("overwrite").parquet(commit_log.version_path(state_dir, batch_id))
-        commit_log.commit(spark, state_dir, batch_id, base)
-
-    return apply
 
 
 def start_latest_department(source: DataFrame, state_dir: str, checkpoint_dir: str,
                             available_now: bool = True) -> StreamingQuery:
     """Upsert the streaming department rows of ``source`` into the kept latest table."""
-    w = source.writeStream.foreachBatch(_upsert(state_dir)).option("checkpointLocation", checkpoint_dir)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = latest_by(batch.select(*DEPARTMENT_COLUMNS), DEPARTMENT_KEY, latest_order())
+        rows.write.mode("overwrite").parquet(os.path.join(state_dir, f"batch={batch_id}"))
+
+    w = source.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.queryName("latest_department").start()
 
 
 def read_latest(spark: SparkSession, state_dir: str) -> DataFrame:
     """The kept table in staged form (one row per store, department and week)."""
-    raw = read_latest_raw(spark, state_dir)
-    if raw is None:
-        raise ValueError(f"no committed version under {state_dir}")
-    return stage_department(raw)
+    return stage_department(spark.read.parquet(state_dir).select(*DEPARTMENT_COLUMNS))

@@ -101,13 +101,13 @@ def test_ingest_stream_loads_each_file_once_across_restarts(spark, workdir):
     assert got == [("department", "department_2021-01-09-02-00-00.csv", 5),
                    ("department", "department_2021-01-16-02-00-00.csv", 3)]
     assert ingest.read_bronze(spark, bronze, "department").count() == 8
-    # A stream with a new checkpoint reads the files again but leaves the earlier rows in place.
+    # A stream with a new checkpoint knows the files that others have loaded, and takes new ones.
+    _write(os.path.join(landing, "department_2021-01-23-02-00-00.csv"), DEPT_HEADER + _dept_lines(2, 8))
     ingest.run_ingest_once(spark, landing, bronze, f"{ckpt}-new")
-    assert ingest.read_bronze(spark, bronze, "department").count() == 16
+    assert ingest.read_bronze(spark, bronze, "department").count() == 10
 
 
-@pytest.mark.parametrize("merge_every", [2, 16])
-def test_latest_stream_ignores_late_rows(spark, workdir, monkeypatch, merge_every):
+def test_latest_stream_ignores_late_rows(spark, workdir):
     from retail_marts.sources.tables import DEPARTMENT_COLUMNS
 
     ddl = ("store_id bigint, department_id bigint, department_date date, weekly_sales decimal(18,2), is_holiday boolean, "
@@ -127,7 +127,6 @@ def test_latest_stream_ignores_late_rows(spark, workdir, monkeypatch, merge_ever
     ]
     src = os.path.join(workdir, "src")
     state, ckpt = os.path.join(workdir, "state"), os.path.join(workdir, "ckpt")
-    monkeypatch.setattr(latest, "MERGE_EVERY", merge_every)
     sales = []
     for rows in batches:
         spark.createDataFrame(rows, ddl).select(*DEPARTMENT_COLUMNS).write.mode("append").parquet(src)
