@@ -24,6 +24,14 @@ SNAPSHOT_COLUMNS = [
     "insert_date", "update_date", "record_last_updated_ts", "valid_from", "valid_to",
 ]
 PAYLOAD_COLUMNS = SNAPSHOT_COLUMNS[:-2]
+# For tables that may still be without rows, and so without files to tell their columns.
+SNAPSHOT_SCHEMA = """
+    unique_key string, store_id bigint, department_id bigint, date_id int, fact_date date, store_type string,
+    store_size int, store_weekly_sales decimal(18,2), fuel_price double, temperature double, unemployment double,
+    cpi double, markdown1 double, markdown2 double, markdown3 double, markdown4 double, markdown5 double,
+    is_holiday boolean, insert_date timestamp_ntz, update_date timestamp_ntz,
+    record_last_updated_ts timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz
+"""
 
 
 def as_source_rows(integrated: DataFrame) -> DataFrame:
