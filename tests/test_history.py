@@ -103,8 +103,8 @@ def test_history_resumed_after_a_load_equals_full_history(spark, request, which)
         m = df.agg(F.max("insert_dts")).first()[0]
         if m is not None and (last_load is None or m > last_load):
             last_load = m
-    continued = history.versions_after(feeds, last_load, first.filter(F.col("valid_to").isNull()))
-    combined = first.filter(F.col("valid_to").isNotNull()).unionByName(continued)
+    taken = first.filter(F.col("valid_to").isNull())
+    combined = history.with_ends(first.unionByName(history.opened_versions(feeds, last_load, taken)))
     assert rows(combined.collect()) == rows(history.snapshot_history(feeds).collect())
 
 
@@ -126,8 +126,8 @@ def test_snapshot_stream_on_small_feeds(spark, small, workdir):
     assert rows(got.collect()) == rows(history.snapshot_history(read_feeds(spark, small)).collect())
 
 
-def test_snapshot_stream_takes_split_loads_and_a_stop_before_the_commit(spark, small, workdir, monkeypatch):
-    from retail_marts.streaming import commit_log, snapshot
+def test_snapshot_stream_takes_split_loads_and_a_stop_after_the_merge(spark, small, workdir, monkeypatch):
+    from retail_marts.streaming import snapshot
 
     feeds = read_feeds(spark, small).up_to("2021-04-30 00:00:00")
     rows_df = snapshot.feed_rows(feeds).checkpoint()
@@ -145,10 +145,11 @@ def test_snapshot_stream_takes_split_loads_and_a_stop_before_the_commit(spark, s
     for i, group in enumerate(groups):
         rows_df.filter(group).coalesce(1).write.mode("append").parquet(watched)
         if i == 2:
+            # The merge is written, but the stream stops before it takes note: it merges again.
             with monkeypatch.context() as stop:
-                stop.setattr(commit_log, "commit", lambda *_: 1 / 0)
+                merge = snapshot._merge(state)
+                stop.setattr(snapshot, "_merge", lambda _: lambda *batch: (merge(*batch), 1 / 0))
                 with pytest.raises(Exception, match="ZeroDivisionError"):
                     run()
         run()
     assert rows(snapshot.read_history(spark, state).collect()) == rows(history.snapshot_history(feeds).collect())
-    assert [c.base for c in commit_log.commits(spark, state).values()] == [None, 0, 0, 2]
