@@ -309,6 +309,14 @@ def quality_report(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> D
     return mart_quality_report(marts.fact, marts.date_dim, marts.store_dim)
 
 
+def sales_drivers(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """What holidays, markdowns, weather, fuel price and the economy each do to weekly sales."""
+    from retail_marts.operators import scd
+    from retail_marts.plans import drivers
+
+    return drivers.sales_drivers(scd.first_load(integrate.integrate_store_date(read_feeds(spark, folder), run_ts)))
+
+
 # -- version history ----------------------------------------------------------
 
 def _latest_load(spark: SparkSession, folder: str):
@@ -380,6 +388,13 @@ def restated_sales(spark: SparkSession, folder: str) -> DataFrame:
     return history_reports.restated_sales(history.snapshot_history(read_feeds(spark, folder)))
 
 
+def withdraw_file(spark: SparkSession, folder: str, file: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Figures that change when a faulty department file (default: the largest) is taken back out of the history."""
+    from retail_marts.plans import withdrawal
+
+    return withdrawal.withdraw_file(spark, read_feeds(spark, folder), warehouse or scratch_dir(spark, "warehouse"), file)
+
+
 def as_of_fact(spark: SparkSession, folder: str, t="2022-06-30 00:00:00") -> DataFrame:
     from retail_marts.operators import history, scd
 
