@@ -72,6 +72,19 @@ def integrate_store_grain(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_T
     return integrate.integrate_store_grain(read_feeds(spark, folder), run_ts)
 
 
+def refresh_integrated(spark: SparkSession, folder: str, since=None, run_ts=DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
+    """The integrated rows after a later delivery, of which only the store-weeks that it touches are integrated.
+
+    ``since``: time of the run before (default: the last load before that delivery).
+    """
+    from retail_marts.plans.reintegration import reintegrate
+
+    since = since if since is not None else _latest_load(spark, folder)
+    feeds = read_feeds_with_late(spark, folder)
+    before = _write(spark, integrate.integrate_store_date(feeds.up_to(since), since), warehouse, "integration", "before")
+    return _write(spark, reintegrate(before, feeds, since, run_ts), warehouse, "integration", "integrated")
+
+
 # -- marts --------------------------------------------------------------------
 
 def build_date_dim(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS, warehouse: str | None = None) -> DataFrame:
