@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retail_marts.functions import composite_key
 from retail_marts.plans import cpi, feed_checks, history_reports, integrate, marts as marts_mod, reports, staging
 from retail_marts.plans.integrate import DEFAULT_RUN_TS
-from retail_marts.plans.pipeline import write_table
+from retail_marts.plans.pipeline import table_or_none, write_table
 from retail_marts.session import scratch_dir, stored
 from retail_marts.sources.tables import DEPARTMENT_COLUMNS, read_feeds, read_feeds_with_late, read_table
 
@@ -408,10 +408,21 @@ def withdraw_file(spark: SparkSession, folder: str, file: str | None = None, war
     return withdrawal.withdraw_file(spark, read_feeds(spark, folder), warehouse or scratch_dir(spark, "warehouse"), file)
 
 
-def as_of_fact(spark: SparkSession, folder: str, t="2022-06-30 00:00:00") -> DataFrame:
+def as_of_fact(spark: SparkSession, folder: str, t="2022-06-30 00:00:00", warehouse: str | None = None) -> DataFrame:
+    """The fact as it was valid at ``t``.
+
+    With a ``warehouse``, the history is stored there by validity on the first call, and
+    later calls, for any time, read only the part that they need.  Remove it to take in new loads.
+    """
     from retail_marts.operators import history, scd
 
-    return marts_mod.build_fact_table(scd.as_of(history.snapshot_history(read_feeds(spark, folder)), t))
+    whole = lambda: history.snapshot_history(read_feeds(spark, folder))
+    if warehouse is None:
+        return marts_mod.build_fact_table(scd.as_of(whole(), t))
+    path = os.path.join(warehouse, "snapshots", "by_validity")
+    if table_or_none(spark, path) is None:
+        scd.store_by_validity(whole(), path)
+    return marts_mod.build_fact_table(scd.as_of_stored(spark, path, t))
 
 
 def open_version_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ the valid_from of the version that replaced it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_COLUMNS = [
@@ -96,3 +96,28 @@ def as_of(history: DataFrame, t) -> DataFrame:
 
     at = ts(t)
     return history.filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
+
+
+# Stands for the month in which an open version ends.
+NO_MONTH = 999912
+
+
+def _month(time):
+    return F.year(time) * 100 + F.month(time)
+
+
+def store_by_validity(history: DataFrame, path: str) -> None:
+    """Write ``history`` over ``path``, in folders by the months in which versions start and end."""
+    months = history.withColumn("from_month", _month(F.col("valid_from")))
+    months = months.withColumn("to_month", F.coalesce(_month(F.col("valid_to")), F.lit(NO_MONTH)))
+    by = ["from_month", "to_month"]
+    months.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+
+
+def as_of_stored(spark: SparkSession, path: str, t) -> DataFrame:
+    """:func:`as_of` over a history stored by validity; reads only folders with versions that may be valid at ``t``."""
+    from retail_marts.functions import ts
+
+    history = spark.read.schema(f"{SNAPSHOT_SCHEMA}, from_month int, to_month int").parquet(path)
+    month = _month(ts(t))
+    return as_of(history.filter((F.col("from_month") <= month) & (F.col("to_month") >= month)), t).select(*SNAPSHOT_COLUMNS)

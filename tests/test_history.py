@@ -81,6 +81,21 @@ def test_as_of_gives_at_most_one_version_per_key(spark, small):
     assert df.groupBy(*key).count().filter(F.col("count") > 1).count() == 0
 
 
+def test_as_of_reads_only_folders_that_hold_the_time(spark, small, workdir):
+    whole = history.snapshot_history(read_feeds(spark, small)).checkpoint()
+    path = os.path.join(workdir, "snapshots", "by_validity")
+    scd.store_by_validity(whole, path)
+    for t in ("2021-03-01 00:00:00", "2022-06-30 12:00:00", "2019-01-01 00:00:00", "2040-01-01 00:00:00"):
+        found = scd.as_of_stored(spark, path, t)
+        assert rows(found.collect()) == rows(scd.as_of(whole, t).collect())
+    read = scd.as_of_stored(spark, path, "2021-03-01 00:00:00").select(F.input_file_name()).distinct().count()
+    assert read < len(spark.read.parquet(path).inputFiles()) / 2
+    plan = scd.as_of_stored(spark, path, "2021-03-01 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "(from_month" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    stored_fact = jobs.as_of_fact(spark, "no feeds are read", "2022-06-30 00:00:00", workdir)
+    assert rows(stored_fact.collect()) == rows(jobs.as_of_fact(spark, small).collect())
+
+
 @pytest.mark.parametrize("grain", ["store_date", "store"])
 def test_integration_with_a_run_time_before_some_updates(spark, small, grain):
     """NULL update times stand for the run time, which here is not later than every update."""
