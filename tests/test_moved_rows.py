@@ -31,3 +31,9 @@ def test_numbering_lines_moves_none_of_them(spark, tmp_path):
     found = csv_files.number_lines(csv_files.read_feed_csv(spark, str(tmp_path), "stores"))
     assert [(r.store_id, r.source_file_row_number) for r in found.orderBy("store_id").collect()] == [(7, 1), (8, 2)]
     assert "SortMergeJoin" not in _plan(found) and "BroadcastHashJoin" in _plan(found)
+
+
+def test_staged_rows_of_a_store_week_lie_together(spark, small, spread):
+    staged = staging.stage_department(read_feeds(spark, small).department_week).withColumn("part", F.spark_partition_id())
+    parts = staged.groupBy("store_id", "date").agg(F.count_distinct("part").alias("parts"), F.count("*").alias("rows"))
+    assert parts.agg(F.max("parts"), F.max("rows") > 1).first() == (1, True)
