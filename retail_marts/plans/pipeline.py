@@ -95,13 +95,12 @@ def run_marts(spark: SparkSession, feeds: Feeds, warehouse: str, run_ts=DEFAULT_
     number = last.number + 1 if last else 1
     run = f"run={number:06d}-{stamp}"
     this_run = p("snapshots", "history", run)
-    before = spark.read.parquet(last.path) if last else scd.first_load(integrated).limit(0)
+    before = spark.read.parquet(last.path) if last else None
     # What the run changes is found once; the history and all that follows it read it from there.
-    changes = write_table(scd.changes(before, integrated), p("snapshots", "changes", run), spark)
-    scd.with_changes(before, changes).write.mode("overwrite").parquet(this_run)
+    changes = write_table(scd.changes(before, integrated) if last else scd.all_new(integrated), p("snapshots", "changes", run), spark)
+    history = write_table(scd.with_changes(before, changes) if last else scd.first_load(integrated), this_run, spark)
     row = [(number, stamp, this_run)]
     spark.createDataFrame(row, "number long, stamp string, path string").coalesce(1).write.mode("append").parquet(log_path)
-    history = spark.read.parquet(this_run)
 
     # Gold marts.
     date_dim = write_table(marts_mod.build_date_dim(integrated, run_ts), p("gold", run, "date_dim"), spark)

@@ -37,3 +37,17 @@ def test_staged_rows_of_a_store_week_lie_together(spark, small, spread):
     staged = staging.stage_department(read_feeds(spark, small).department_week).withColumn("part", F.spark_partition_id())
     parts = staged.groupBy("store_id", "date").agg(F.count_distinct("part").alias("parts"), F.count("*").alias("rows"))
     assert parts.agg(F.max("parts"), F.max("rows") > 1).first() == (1, True)
+
+
+def test_only_store_weeks_that_moved_are_compared(spark, small):
+    now = integrate.integrate_store_date(read_feeds(spark, small)).checkpoint()
+    held = scd.first_load(now)
+    key = now.where("unique_key is not null").orderBy("unique_key").first()
+    later = F.when(F.col("unique_key") == key.unique_key, F.lit("2031-01-01").cast("timestamp_ntz"))
+    moved = now.withColumn("record_last_updated_ts", F.coalesce(later, "record_last_updated_ts"))
+    assert scd._moved_weeks(scd.as_source_rows(now), held).isEmpty()
+    weeks = scd._moved_weeks(scd.as_source_rows(moved), held).collect()
+    assert [tuple(w) for w in weeks] == [(key.store_id, key.fact_date)]
+    found = scd.changes(held, moved).collect()
+    assert [(r.unique_key, r.old.valid_from) for r in found] == [(key.unique_key, key.record_last_updated_ts)]
+    assert found[0].new.record_last_updated_ts.year == 2031
