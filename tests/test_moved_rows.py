@@ -51,3 +51,8 @@ def test_only_store_weeks_that_moved_are_compared(spark, small):
     found = scd.changes(held, moved).collect()
     assert [(r.unique_key, r.old.valid_from) for r in found] == [(key.unique_key, key.record_last_updated_ts)]
     assert found[0].new.record_last_updated_ts.year == 2031
+
+
+def test_stored_tables_take_little_room(spark, workdir):
+    pipeline.write_table(spark.range(9), workdir, spark)
+    assert spark.read.format("binaryFile").load(workdir).select("path").first().path.endswith(".zstd.parquet")
