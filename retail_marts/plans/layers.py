@@ -39,7 +39,7 @@ WHERE version = 1
 DEPARTMENT_VIEW = f"""
 SELECT store_id, department_id, department_date AS date, weekly_sales, is_holiday, {AUDIT}
 FROM (SELECT *, row_number() OVER (PARTITION BY store_id, department_id, department_date ORDER BY {LATEST}) AS version
-      FROM bronze.department)
+      FROM (SELECT /*+ REPARTITION(store_id, department_date) */ * FROM bronze.department))
 WHERE version = 1
 """
 
@@ -49,7 +49,8 @@ FROM bronze.fact
 WHERE trim(temperature) RLIKE r'{NUMBER_PATTERN}' AND trim(fuel_price) RLIKE r'{NUMBER_PATTERN}'
 """
 
-# {run} stands for the run time, which an unknown update time counts as.
+# {run} stands for the run time, which an unknown update time counts as.  All steps go by store and
+# week, as the department view has dealt out its rows already.
 INTEGRATED_VIEW = """
 SELECT store_id, department_id, date_id, concat(store_id, '-', department_id, '-', date_id) AS unique_key, fact_date,
        weekly_sales, store_type, store_size, temperature, fuel_price, cpi, unemployment,
@@ -57,7 +58,7 @@ SELECT store_id, department_id, date_id, concat(store_id, '-', department_id, '-
        dept_insert_dts, dept_update_dts, store_insert_dts, store_update_dts, record_last_updated_ts
 FROM (
   SELECT *, row_number() OVER (
-      PARTITION BY store_id, department_id, date_id
+      PARTITION BY store_id, department_id, fact_date
       ORDER BY record_last_updated_ts DESC, fact_update_dts DESC NULLS FIRST, source_file_name DESC, source_file_row_number DESC
     ) AS place
   FROM (

@@ -56,3 +56,10 @@ def test_only_store_weeks_that_moved_are_compared(spark, small):
 def test_stored_tables_take_little_room(spark, workdir):
     pipeline.write_table(spark.range(9), workdir, spark)
     assert spark.read.format("binaryFile").load(workdir).select("path").first().path.endswith(".zstd.parquet")
+
+
+def test_department_view_keeps_a_store_week_together(spark, small, spread):
+    read_feeds(spark, small).department_week.createOrReplaceTempView("delivered_sales")
+    view = spark.sql(layers.DEPARTMENT_VIEW.replace("bronze.department", "delivered_sales"))
+    parts = view.groupBy("store_id", "date", F.spark_partition_id().alias("part")).count().groupBy("store_id", "date").count()
+    assert parts.agg(F.max("count")).first()[0] == 1
