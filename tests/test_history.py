@@ -137,8 +137,10 @@ def test_snapshot_stream_on_small_feeds(spark, small, workdir):
             rows_df.filter(F.col("insert_dts") == t).coalesce(1).write.mode("append").parquet(watched)
         src = spark.readStream.schema(rows_df.schema).option("maxFilesPerTrigger", 40).parquet(watched)
         snapshot.start_snapshot_stream(src, state, ckpt).awaitTermination()
-    got = snapshot.read_history(spark, state)
-    assert rows(got.collect()) == rows(history.snapshot_history(read_feeds(spark, small)).collect())
+    got = snapshot.read_history(spark, state).collect()
+    assert rows(got) == rows(history.snapshot_history(read_feeds(spark, small)).collect())
+    # Versions that are recorded anew at every load are not stored one by one.
+    assert spark.read.parquet(os.path.join(state, "stretches")).count() < len(got)
 
 
 def test_snapshot_stream_takes_split_loads_and_a_stop_after_the_merge(spark, small, workdir, monkeypatch):
