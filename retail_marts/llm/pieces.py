@@ -32,7 +32,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = range(1, 7)  # kinds of pieces in a model file
 UNIGRAM, BPE = 1, 2  # kinds of models
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+ROWS = 500  # that are worked on at a time, so that a worker process stays small whatever arrives in one batch
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -236,6 +237,13 @@ def _compiled(data: bytes) -> _Words:
     return home.words
 
 
+def _few_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in slices of at most ``ROWS``."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def encoder(data: bytes) -> object:
     """A column function from texts to arrays of ids; null stays null."""
 
@@ -243,7 +251,7 @@ def encoder(data: bytes) -> object:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = _compiled(data)
         transducer = words.transducer
-        for texts in batches:
+        for texts in _few_rows(batches):
             found = [
                 b"".join(map(words.__getitem__, transducer.words.findall(transducer.normalised(t.as_py() or ""))))
                 for t in texts
@@ -260,11 +268,11 @@ def decoder(data: bytes) -> object:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _compiled(data).transducer.model
+        model = Model(data)  # the transducer is not needed
         written = {BYTE: lambda p: bytes([int(p[3:5], 16)]), CONTROL: lambda p: b"", UNKNOWN: lambda p: " ⁇ ".encode()}
         plain = lambda p: p.replace(SPACE, " ").encode()
         pieces = pa.array([written.get(kind, plain)(p) for p, _, kind in model.pieces], pa.large_binary())
-        for ids in batches:
+        for ids in _few_rows(batches):
             flat = pieces.take(ids.flatten())
             lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
             _, ends, text = flat.buffers()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -34,6 +35,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, make_docs, data):
     assert pieces.encode_documents(make_docs({}), data).count() == 0
 
 
+def test_large_batches_are_worked_on_in_slices(spark, data):
+    texts = pa.array([None if i % 7 == 0 else f"row {i} of many" for i in range(pieces.ROWS * 2 + 3)]).slice(1)
+    encoded = list(pieces.encoder(data).func(iter([texts])))
+    decoded = list(pieces.decoder(data).func(iter([pa.chunked_array(encoded).combine_chunks()])))
+    for found in (encoded, decoded):
+        assert sum(map(len, found)) == len(texts) and max(map(len, found)) <= pieces.ROWS
+    assert pa.chunked_array(decoded).to_pylist() == texts.to_pylist()
+
+
 def _message(*fields):
     """A protocol-buffer message with short fields, as model files hold them."""
     out = b""
