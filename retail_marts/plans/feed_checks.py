@@ -7,6 +7,8 @@ per-file and per-date groups aggregate map-side first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,29 +162,35 @@ def _as_text(df: DataFrame, column: str) -> Column:
 def profile_loads(feeds: Feeds) -> DataFrame:
     """Missing, distinct, least and greatest values of every column in every load of each feed.
 
-    Equal values are counted first, so a load is never gathered in one task.
+    Equal values are counted first, so a load is never gathered in one task.  Each column is
+    counted by itself and in its own type: a task then holds few and short values at a time.
     """
-    found = None
+    texts, others = [], []
     for feed, df in feeds.by_feed().items():
-        columns = [c for c in df.columns if c != "insert_dts"]
-        is_text = {c: df.schema[c].dataType.typeName() == "string" for c in columns}
-        cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(is_text[c]).alias("text"), _as_text(df, c).alias("value")) for c in columns))
-        values = df.select("insert_dts", F.explode(cells).alias("c")).groupBy("insert_dts", "c.column_name", "c.text", "c.value").count()
-        counts = values.groupBy("insert_dts", "column_name").agg(
-            F.sum("count").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("count"))), F.lit(0)).alias("null_rows"),
-            F.coalesce(F.sum(F.when(F.col("text") & (F.trim("value") == "NA"), F.col("count"))), F.lit(0)).alias("na_rows"),
-            F.count("value").alias("distinct_values"),
-        )
-        ends = df.groupBy("insert_dts").agg(*(f(c).alias(f"{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max))))
-        pairs = F.array(*(
-            F.struct(F.lit(c).alias("column_name"), _as_text(ends, f"min_{c}").alias("min_value"), _as_text(ends, f"max_{c}").alias("max_value"))
-            for c in columns
-        ))
-        ends = ends.select("insert_dts", F.inline(pairs))
-        part = counts.join(ends, ["insert_dts", "column_name"]).select(F.lit(feed).alias("feed"), "*")
-        found = part if found is None else found.union(part)
-    return found
+        for column in (c for c in df.columns if c != "insert_dts"):
+            kind = df.schema[column].dataType.typeName()
+            values = df.groupBy("insert_dts", F.col(column).alias("value")).count()
+            # Values of each type have a column of their own, named by it.
+            part = values.select(F.lit(feed).alias("feed"), "insert_dts", F.lit(column).alias("column_name"), "count",
+                                 F.col("value").isNull().alias("missing"), F.col("value").alias(kind))
+            (texts if kind == "string" else others).append(part)
+    # Texts are summed up apart, since Spark sorts rows to find the least text.
+    return _profile(texts).union(_profile(others))
+
+
+def _profile(parts: list[DataFrame]) -> DataFrame:
+    """The profile of columns whose values are counted in ``parts``."""
+    values = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    kinds = [c for c in values.columns if c not in ("feed", "insert_dts", "column_name", "count", "missing")]
+    na = F.trim("string") == "NA" if "string" in kinds else F.lit(False)
+    rows_where = lambda found: F.coalesce(F.sum(F.when(found, F.col("count"))), F.lit(0))
+    found = values.groupBy("feed", "insert_dts", "column_name").agg(
+        F.sum("count").alias("rows"), rows_where(F.col("missing")).alias("null_rows"), rows_where(na).alias("na_rows"),
+        F.count_if(~F.col("missing")).alias("distinct_values"),
+        *(f(kind).alias(f"{name}_{kind}") for kind in kinds for name, f in (("min", F.min), ("max", F.max))),
+    )
+    ends = [F.coalesce(*(_as_text(found, f"{name}_{kind}") for kind in kinds)).alias(f"{name}_value") for name in ("min", "max")]
+    return found.select("feed", "insert_dts", "column_name", "rows", "null_rows", "na_rows", "distinct_values", *ends)
 
 
 def screen_delivery(held: DataFrame, delivered: DataFrame, limit: float = 10) -> DataFrame:
